@@ -329,3 +329,15 @@ def scale_candidates_job(spark: SparkSession, base: str) -> DataFrame:
     return out.select(
         F.row_number().over(w).alias("position"), "experiment_id", "title", "winner", "label", "lift_pct", "p_value"
     )
+
+
+def filter_arms(obs: DataFrame, selected: list[int] | None = None) -> DataFrame:
+    """Observations of the selected arms; ``None`` keeps all, an empty list none."""
+    if selected is None:
+        return obs
+    return obs.filter(F.col("arm").isin(sorted(set(int(a) for a in selected))))
+
+
+def filter_arms_job(spark: SparkSession, base: str, selected: list[int] | None = None) -> DataFrame:
+    """Clean observations of the selected arms (all arms by default)."""
+    return filter_arms(observations(spark, base), selected)
