@@ -9,3 +9,11 @@ driver.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's code inside the UDFs it defines, so Python workers run
+# them without the package being installed on every executor.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
