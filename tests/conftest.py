@@ -1,8 +1,13 @@
 import os
 import tempfile
+import time
 
 import pytest
 
+# Spark hands timestamps to Python in the process's local zone; compare in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from armstats.session import build_session
 
 
