@@ -19,6 +19,7 @@ from armstats.operators.moments import arm_kpi, arm_moments
 from armstats.operators.posthoc import critical_values, tukey_pairs
 from armstats.operators.quantiles import box_outlier_rows, box_summary, describe
 from armstats.operators.ranking import control_lift, leaderboard, top_arms, winner_lift
+from armstats.operators.ranks import group_ranks
 from armstats.operators.regression import ols_one_factor
 from armstats.operators.summary import analysis_summary, kpi_from_moments, report_column, with_catalog
 from armstats.sources import tables
@@ -324,10 +325,10 @@ def scale_candidates_job(spark: SparkSession, base: str) -> DataFrame:
     labels = tables.promotions(spark, base).select(
         "experiment_id", F.col("promotion").alias("winner"), "label"
     ).distinct()
-    w = Window.orderBy(F.col("lift_pct").desc_nulls_last(), F.col("experiment_id").asc())
     out = res.join(titles, "experiment_id", "left").join(labels, ["experiment_id", "winner"], "left")
-    return out.select(
-        F.row_number().over(w).alias("position"), "experiment_id", "title", "winner", "label", "lift_pct", "p_value"
+    ranked = group_ranks(out, [], order=[F.col("lift_pct").desc_nulls_last(), F.col("experiment_id").asc()])
+    return ranked.select(
+        F.col("_rank").cast("int").alias("position"), "experiment_id", "title", "winner", "label", "lift_pct", "p_value"
     )
 
 

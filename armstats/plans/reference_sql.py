@@ -77,7 +77,9 @@ q AS (
          quantile_cont(x, 0.75) AS q3
   FROM obs GROUP BY experiment_id, arm
 ),
-f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)"""
+f AS (
+  SELECT *, CASE WHEN isnan(q1 - 1.5 * (q3 - q1)) THEN NULL ELSE q1 - 1.5 * (q3 - q1) END AS lo, CASE WHEN isnan(q3 + 1.5 * (q3 - q1)) THEN NULL ELSE q3 + 1.5 * (q3 - q1) END AS hi FROM q
+)"""
 
 BOX_SUMMARY = f"""{_FENCES}
 SELECT f.experiment_id, f.arm, f.n, f.q1, f.median, f.q3,
