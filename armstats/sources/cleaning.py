@@ -26,8 +26,8 @@ ARM_PATTERN = r"^[+-]?[0-9]+$"
 # A metric: optional sign, then a decimal with optional exponent, or inf/infinity.
 NUMBER_PATTERN = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)$"
 
-# Leading or trailing white space (blank, tab, line feed, vertical tab, form feed, return).
-WS_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+# White space removed from both ends: blank, tab, line feed, vertical tab, form feed, return.
+WS_CHARS = " \t\n\x0b\f\r"
 
 CLEAN_COLUMNS = [
     "experiment_id", "market_id", "market_size", "location_id", "age_of_store",
@@ -37,7 +37,7 @@ CLEAN_COLUMNS = [
 
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space (not only blanks, unlike ``trim``)."""
-    return F.regexp_replace(c, WS_EDGES, "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def _is_missing(text: Column) -> Column:
