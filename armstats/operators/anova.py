@@ -64,3 +64,46 @@ def anova_from_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
 def anova(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str = "x") -> DataFrame:
     """One-way ANOVA of ``x`` across ``arm`` within each group of ``keys``."""
     return anova_from_moments(arm_moments(obs, keys, arm, x), keys)
+
+
+def welch_anova_from_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Welch's unequal-variance one-way test from a moments table (n, mean, m2).
+
+    Each arm is weighted by n_i / s_i^2, so an arm with a large spread counts
+    less.  keys, k, f, df1, df2 (fractional), p_value.  All of f, df2 and p are
+    null when there are fewer than two arms or any arm has fewer than two rows
+    or no finite positive variance, since its weight is then undefined.
+    """
+    var = F.try_divide(F.col("m2"), (F.col("n") - 1).cast("double"))
+    usable = (F.col("n") >= 2) & var.isNotNull() & ~F.isnan(var) & (var > 0) & (var < float("inf"))
+    weighted = moments.select(
+        *keys, "n", "mean", F.when(usable, F.col("n") / var).alias("_w"),
+    )
+    w = Window.partitionBy(*keys)
+    with_centre = weighted.withColumn("_sw", F.sum("_w").over(w)).withColumn(
+        "_c", F.sum(F.col("_w") * F.col("mean")).over(w) / F.col("_sw")
+    )
+    terms = with_centre.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("k"),
+        F.count("_w").alias("_k_usable"),
+        F.sum(F.col("_w") * (F.col("mean") - F.col("_c")) ** 2).alias("_a"),
+        F.sum((1 - F.col("_w") / F.col("_sw")) ** 2 / (F.col("n") - 1)).alias("_h"),
+    )
+    k = F.col("k").cast("double")
+    ok = (F.col("k") >= 2) & (F.col("_k_usable") == F.col("k")) & (F.col("_h") > 0)
+    between = F.col("_a") / (k - 1)
+    correction = 1 + 2 * (k - 2) / (k * k - 1) * F.col("_h")
+    f = F.when(ok, nan_to_null(between / correction))
+    df2 = F.when(ok, nan_to_null((k * k - 1) / (3 * F.col("_h"))))
+    return terms.select(
+        *keys,
+        F.col("k").cast("bigint").alias("k"),
+        f.alias("f"),
+        F.when(F.col("k") >= 2, F.col("k") - 1).cast("bigint").alias("df1"),
+        df2.alias("df2"),
+    ).withColumn("p_value", nan_to_null(f_upper_tail(F.col("f"), F.col("df1"), F.col("df2"))))
+
+
+def welch_anova(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str = "x") -> DataFrame:
+    """Welch's one-way test of ``x`` across ``arm`` within each group of ``keys``."""
+    return welch_anova_from_moments(arm_moments(obs, keys, arm, x), keys)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from armstats.functions.distributions import nan_to_null
 from armstats.operators import decisions
-from armstats.operators.anova import anova, anova_from_moments, anova_terms
+from armstats.operators.anova import anova, anova_from_moments, anova_terms, welch_anova
 from armstats.operators.assumptions import levene, shapiro_wilk
 from armstats.operators.combine import merge_moments
 from armstats.operators.moments import arm_kpi, arm_moments
 from armstats.operators.posthoc import critical_values, tukey_pairs
+from armstats.operators.power import detectable_lift
 from armstats.operators.quantiles import box_outlier_rows, box_summary, describe
 from armstats.operators.ranking import control_lift, leaderboard, top_arms, winner_lift
 from armstats.operators.ranks import group_ranks
@@ -185,6 +186,18 @@ def levene_job(spark: SparkSession, base: str) -> DataFrame:
     return levene(observations(spark, base), EXP).drop("k")
 
 
+def welch_anova_job(spark: SparkSession, base: str) -> DataFrame:
+    """Welch's unequal-variance test per experiment, to read beside the pooled
+    ANOVA when the equal-variance check fails."""
+    return welch_anova(observations(spark, base), EXP).select(*EXP, "k", "f", "df1", "df2", "p_value")
+
+
+def arm_power_job(spark: SparkSession, base: str, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """Smallest winner-over-runner-up difference the current arm sizes detect
+    at ``alpha`` with ``power``, and how much larger the arms must grow."""
+    return detectable_lift(arm_moments(observations(spark, base), EXP), EXP, alpha=alpha, power=power)
+
+
 def assumption_checks_job(spark: SparkSession, base: str) -> DataFrame:
     """Whether normality and equal variance hold per experiment (reported only)."""
     obs = observations(spark, base)

@@ -159,6 +159,39 @@ SELECT m.experiment_id, m.arm, m.arm = t.base AS is_intercept,
        CASE WHEN t.ssb + t.ssw = 0 THEN NULL ELSE {_NN.format('t.ssb / (t.ssb + t.ssw)')} END AS r2
 FROM m JOIN t ON m.experiment_id = t.experiment_id"""
 
+# z(0.975) + z(0.80): a two-sided 5% test with 80% power.
+_POWER_Z = "(1.959963984540054 + 0.8416212335729143)"
+
+ARM_POWER = f"""WITH {OBSERVATIONS_CTE},
+m AS (SELECT experiment_id, arm, count(*) AS n, {_NN.format('avg(x)')} AS mean, var_pop(x) * count(*) AS m2
+      FROM obs GROUP BY ALL),
+pooled AS (
+  SELECT experiment_id, CASE WHEN sum(n) > count(*) THEN {_NN.format('sum(m2) / (sum(n) - count(*))')} END AS mse
+  FROM m GROUP BY experiment_id
+),
+board AS (
+  SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY mean DESC NULLS LAST, arm) AS rank FROM m
+),
+top AS (
+  SELECT experiment_id,
+         max(arm) FILTER (WHERE rank = 1) AS winner, max(arm) FILTER (WHERE rank = 2) AS runner_up,
+         max(n) FILTER (WHERE rank = 1) AS n_winner, max(n) FILTER (WHERE rank = 2) AS n_runner_up,
+         max(mean) FILTER (WHERE rank = 1) AS mw, max(mean) FILTER (WHERE rank = 2) AS mr
+  FROM board GROUP BY experiment_id
+),
+d AS (
+  SELECT top.*, {_NN.format('mw - mr')} AS observed_diff,
+         CASE WHEN mse < 'inf'::DOUBLE THEN {_NN.format(f'{_POWER_Z} * sqrt(mse * (1.0 / n_winner + 1.0 / n_runner_up))')} END
+           AS detectable_diff
+  FROM top JOIN pooled USING (experiment_id)
+)
+SELECT experiment_id, winner, runner_up, n_winner, n_runner_up, observed_diff,
+       {_LIFT.format('mw', 'mr')} AS observed_lift_pct, detectable_diff,
+       {_LIFT.format('mr + detectable_diff', 'mr')} AS detectable_lift_pct,
+       CASE WHEN observed_diff > 0 THEN {_NN.format('(detectable_diff / observed_diff) ^ 2')} END AS size_factor,
+       observed_diff >= detectable_diff AS powered
+FROM d"""
+
 CAMPAIGN_ROWS_LATEST = f"""WITH {OBSERVATIONS_CTE},
 ranked AS (
   SELECT *, row_number() OVER (
@@ -279,6 +312,7 @@ REFERENCE_SQL = {
     "lift_vs_control": LIFT_VS_CONTROL,
     "arm_kpi_labeled": ARM_KPI_LABELED,
     "ols_one_factor": OLS_ONE_FACTOR,
+    "arm_power": ARM_POWER,
     "store_enriched_rows": STORE_ENRICHED_ROWS,
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
     "late_arrivals": LATE_ARRIVALS,
