@@ -1,9 +1,11 @@
-"""Standard normal quantiles in NumPy, and the per-row normal scores UDF.
+"""Standard normal quantiles in NumPy, and the normal-score UDFs.
 
 Spark has no inverse normal CDF, and reflection into the JVM is marked
-non-deterministic, so per-row normal scores are computed by an Arrow-batched
-pandas UDF: a rational starting value (Abramowitz and Stegun 26.2.23, error
-below 4.5e-4) refined by three Halley steps on the exact CDF.
+non-deterministic, so normal scores are computed by Arrow-batched pandas UDFs:
+a rational starting value (Abramowitz and Stegun 26.2.23, error below 4.5e-4)
+refined by three Halley steps on the exact CDF.  Tied values share a run of
+consecutive ranks, so besides the score of one rank there is the sum of the
+scores (and of their squares) over a run of ranks.
 """
 
 from __future__ import annotations
@@ -57,3 +59,46 @@ def blom_scores(rank: np.ndarray, n: np.ndarray) -> np.ndarray:
 def normal_scores(rank: pd.Series, n: pd.Series) -> pd.Series:
     """Expected-normal-order-statistic approximations used by Shapiro-Wilk."""
     return pd.Series(blom_scores(rank.to_numpy(dtype=float), n.to_numpy(dtype=float)))
+
+
+# Ranks expanded at once when summing scores over runs, to bound memory.
+RUN_BLOCK = 1 << 22
+
+
+def blom_run_sums(lo: np.ndarray, hi: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of m_i and of m_i**2 over ranks lo..hi (inclusive) of a group of n, per row."""
+    lo = np.asarray(lo, dtype=np.int64)
+    hi = np.asarray(hi, dtype=np.int64)
+    n = np.asarray(n, dtype=float)
+    lengths = hi - lo + 1
+    s1 = np.zeros(len(lo))
+    s2 = np.zeros(len(lo))
+    single = lengths == 1
+    if single.any():
+        m = blom_scores(lo[single], n[single])
+        s1[single] = m
+        s2[single] = m * m
+    runs = np.flatnonzero(lengths > 1)
+    done = np.cumsum(lengths[runs])
+    start = 0
+    while start < len(runs):
+        base = done[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(done, base + RUN_BLOCK, side="right")))
+        sel = runs[start:end]
+        size = lengths[sel]
+        first = np.cumsum(size) - size
+        ranks = np.repeat(lo[sel], size) + (np.arange(size.sum()) - np.repeat(first, size))
+        m = blom_scores(ranks.astype(float), np.repeat(n[sel], size))
+        s1[sel] = np.add.reduceat(m, first)
+        s2[sel] = np.add.reduceat(m * m, first)
+        start = end
+    return s1, s2
+
+
+@F.pandas_udf(T.StructType([
+    T.StructField("s1", T.DoubleType()), T.StructField("s2", T.DoubleType()),
+]))
+def normal_score_run_sums(lo: pd.Series, hi: pd.Series, n: pd.Series) -> pd.DataFrame:
+    """Sum of normal scores and of their squares over each run of ranks."""
+    s1, s2 = blom_run_sums(lo.to_numpy(), hi.to_numpy(), n.to_numpy(dtype=float))
+    return pd.DataFrame({"s1": s1, "s2": s2})

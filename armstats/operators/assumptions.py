@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armstats.functions.distributions import nan_to_null, norm_sf
-from armstats.functions.normal import normal_scores
+from armstats.functions.normal import normal_score_run_sums, normal_scores
 from armstats.operators.anova import anova_from_moments
 from armstats.operators.moments import arm_moments
-from armstats.operators.ranks import exact_quantiles, group_ranks
+from armstats.operators.ranks import exact_quantiles, value_at_rank, value_ranks
 
 # Royston (1992, 1995) polynomial corrections in u = 1/sqrt(n) for the two
 # largest Shapiro-Wilk coefficients, lowest power first.
@@ -31,6 +31,8 @@ SW_LARGE_MU = [-1.5861, -0.31082, -0.083751, 0.0038915]
 SW_LARGE_LOG_SIGMA = [-0.4803, -0.082676, 0.0030302]
 # Above this size the p-value approximation is not calibrated.
 SW_MAX_CALIBRATED_N = 5000
+# Longest run of tied ranks whose scores are summed in one piece.
+SW_RUN_PIECE = 1 << 16
 
 
 def _poly(coefs: Sequence[float], x: Column) -> Column:
@@ -68,22 +70,46 @@ def shapiro_wilk(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str =
     for n < 3, constant arms and arms holding an infinite value.
     """
     gk = [*keys, arm]
-    ranked = group_ranks(obs.select(*gk, x), gk, x)
-    m_i = normal_scores(F.col("_rank").cast("double"), F.col("_n").cast("double"))
-    r = F.col("_rank")
-    agg = ranked.withColumn("_m", m_i).groupBy(*gk).agg(
+    vr = value_ranks(obs.select(*gk, x), gk, x)
+    stats = vr.groupBy(*gk).agg(
         F.max("_n").alias("n"),
-        F.sum(F.col("_m") * F.col("_m")).alias("s"),
-        F.sum(F.col("_m") * F.col(x)).alias("t"),
-        F.sum("_m").alias("msum"),
-        F.avg(x).alias("mean"),
-        (F.var_pop(x) * F.count(x)).alias("ss"),
-        F.max(F.when(r == 1, F.col(x))).alias("x1"),
-        F.max(F.when(r == 2, F.col(x))).alias("x2"),
-        F.max(F.when(r == F.col("_n") - 1, F.col(x))).alias("xn1"),
-        F.max(F.when(r == F.col("_n"), F.col(x))).alias("xn"),
-        F.max(F.when(r == F.col("_n"), F.col("_m"))).alias("mn"),
-        F.max(F.when(r == F.col("_n") - 1, F.col("_m"))).alias("mn1"),
+        (F.sum(F.col("_cnt") * F.col(x)) / F.max("_n")).alias("mean"),
+        value_at_rank(F.lit(1), x).alias("x1"),
+        value_at_rank(F.lit(2), x).alias("x2"),
+        value_at_rank(F.col("_n") - 1, x).alias("xn1"),
+        value_at_rank(F.col("_n"), x).alias("xn"),
+    )
+    # One row per run of tied ranks; a run longer than SW_RUN_PIECE is cut
+    # into pieces that are spread over tasks before their scores are summed.
+    runs = vr.select(*gk, x, "_n", "_cnt", (F.col("_below") + 1).alias("_lo"),
+                     (F.col("_below") + F.col("_cnt")).alias("_hi"))
+    short = runs.filter(F.col("_cnt") <= SW_RUN_PIECE)
+    piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_cnt") / SW_RUN_PIECE).cast("bigint") - 1))
+    long_runs = (
+        runs.filter(F.col("_cnt") > SW_RUN_PIECE)
+        .select(*gk, x, "_n", "_lo", "_hi", piece.alias("_j"))
+        .withColumn("_lo", F.col("_lo") + F.col("_j") * SW_RUN_PIECE)
+        .withColumn("_hi", F.least(F.col("_hi"), F.col("_lo") + SW_RUN_PIECE - 1))
+        .withColumn("_cnt", F.col("_hi") - F.col("_lo") + 1)
+        .drop("_j")
+        .repartition(int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
+    scored = short.unionByName(long_runs).withColumn(
+        "_s", normal_score_run_sums(F.col("_lo"), F.col("_hi"), F.col("_n").cast("double"))
+    )
+    sums = scored.join(stats.select(*gk, F.col("mean").alias("_mean")), gk).groupBy(*gk).agg(
+        F.sum("_s.s2").alias("s"),
+        F.sum(F.col("_s.s1") * F.col(x)).alias("t"),
+        F.sum("_s.s1").alias("msum"),
+        F.sum(F.col("_cnt") * (F.col(x) - F.col("_mean")) ** 2).alias("ss"),
+    )
+    agg = (
+        stats.join(sums, gk)
+        .withColumn("_top", normal_scores(F.col("n").cast("double"), F.col("n").cast("double")))
+        .withColumn("_next", normal_scores(F.greatest(F.col("n") - 1, F.lit(1)).cast("double"),
+                                             F.col("n").cast("double")))
+        .withColumn("mn", F.when(F.col("n") >= 1, F.col("_top")))
+        .withColumn("mn1", F.when(F.col("n") >= 2, F.col("_next")))
     )
     n = F.col("n").cast("double")
     u = 1.0 / F.sqrt(n)

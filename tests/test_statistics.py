@@ -138,3 +138,45 @@ def test_statistics_ignore_shift_and_scale(spark):
     assert f1 == pytest.approx(f0, rel=1e-9)
     assert w1 == pytest.approx(w0, rel=1e-9)
     assert math.isfinite(f1)
+
+
+def sw_statistic_direct(values):
+    """W from the sorted sample, with the same normal scores and coefficient corrections."""
+    import numpy as np
+
+    from armstats.functions.normal import blom_scores
+    from armstats.operators.assumptions import SW_AN1_POLY, SW_AN_POLY
+
+    x = np.sort(np.asarray(values, dtype=float))
+    n = len(x)
+    m = blom_scores(np.arange(1, n + 1, dtype=float), np.full(n, float(n)))
+    s = float((m * m).sum())
+    u = 1 / math.sqrt(n)
+    an = m[-1] / math.sqrt(s) + np.polyval(SW_AN_POLY[::-1], u)
+    an1 = m[-2] / math.sqrt(s) + np.polyval(SW_AN1_POLY[::-1], u)
+    phi = (s - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
+    a = m / math.sqrt(phi)
+    a[-1], a[-2], a[0], a[1] = an, an1, -an, -an1
+    return float((a @ x) ** 2 / ((x - x.mean()) ** 2).sum())
+
+
+def test_shapiro_wilk_long_tied_runs(spark, monkeypatch):
+    import random
+
+    import armstats.operators.assumptions as assumptions
+
+    rng = random.Random(3)
+    arms = {
+        1: [0.0] * 400 + [round(rng.gauss(0, 1), 2) for _ in range(150)] + [5.0] * 40,
+        2: [round(rng.gauss(10, 3), 1) for _ in range(300)],
+    }
+    rows = [(1, a, v) for a, vals in arms.items() for v in vals]
+    df = spark.createDataFrame(rows, "g bigint, arm bigint, x double")
+    whole = by_arm(shapiro_wilk(df, ["g"]).collect())
+    monkeypatch.setattr(assumptions, "SW_RUN_PIECE", 7)
+    pieces = by_arm(shapiro_wilk(df, ["g"]).collect())
+    for arm, vals in arms.items():
+        assert whole[arm]["n"] == len(vals)
+        assert whole[arm]["w"] == pytest.approx(sw_statistic_direct(vals), rel=1e-12)
+        assert pieces[arm]["w"] == pytest.approx(whole[arm]["w"], rel=1e-12)
+        assert pieces[arm]["p_value"] == pytest.approx(whole[arm]["p_value"], rel=1e-9)
