@@ -339,7 +339,8 @@ def scale_candidates_job(spark: SparkSession, base: str) -> DataFrame:
         "experiment_id", F.col("promotion").alias("winner"), "label"
     ).distinct()
     out = res.join(titles, "experiment_id", "left").join(labels, ["experiment_id", "winner"], "left")
-    ranked = group_ranks(out, [], order=[F.col("lift_pct").desc_nulls_last(), F.col("experiment_id").asc()])
+    ranked = group_ranks(out, [], order=[F.col("lift_pct").desc_nulls_last(), F.col("experiment_id").asc()],
+                         split_ties=False)
     return ranked.select(
         F.col("_rank").cast("int").alias("position"), "experiment_id", "title", "winner", "label", "lift_pct", "p_value"
     )
