@@ -1,9 +1,9 @@
 """Data-quality jobs over the raw feed and its reference tables.
 
-Joins to ``markets`` broadcast it: that table is a fixed list of markets that
-does not grow with the feed.  Joins to ``stores``, ``experiments`` and
-``promotions`` are left to the planner; adaptive execution broadcasts them when
-their measured size is small and splits hot keys otherwise.
+Joins carry no broadcast hint.  The planner broadcasts a reference table
+(``markets`` is a fixed list of markets) when its size is under the broadcast
+threshold, and adaptive execution re-checks the measured size at run time,
+shuffling both sides and splitting hot keys when a table has grown past it.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def store_enriched_rows_job(spark: SparkSession, base: str) -> DataFrame:
         F.col("market_id").alias("_mid"), "market_name", F.col("market_size").alias("canonical_size")
     )
     st = tables.stores(spark, base).select(F.col("location_id").alias("_lid"), "store_name", "drive_thru")
-    out = obs.join(F.broadcast(mk), obs.market_id == mk._mid, "left").join(st, obs.location_id == st._lid, "left")
+    out = obs.join(mk, obs.market_id == mk._mid, "left").join(st, obs.location_id == st._lid, "left")
     return out.drop("_mid", "_lid")
 
 
@@ -89,7 +89,7 @@ def orphan_references_job(spark: SparkSession, base: str) -> DataFrame:
         obs.select(*EXP, "arm", "location_id", "market_id")
         .join(planned, ["experiment_id", "arm"], "left")
         .join(known_stores, "location_id", "left")
-        .join(F.broadcast(known_markets), "market_id", "left")
+        .join(known_markets, "market_id", "left")
     )
     def unknown(key: str, flag: str) -> F.Column:
         return F.sum(F.when(F.col(key).isNotNull() & F.col(flag).isNull(), 1).otherwise(0))
@@ -106,7 +106,7 @@ def market_size_mismatch_job(spark: SparkSession, base: str) -> DataFrame:
     """Market size typed in the feed against the market reference, per market."""
     raw = tables.campaign_rows(spark, base).select("market_id", "market_size")
     ref = tables.markets(spark, base).select("market_id", F.col("market_size").alias("_ref"))
-    rows = raw.join(F.broadcast(ref), "market_id")
+    rows = raw.join(ref, "market_id")
     typed = F.col("market_size")
     exact = typed == F.col("_ref")
     loose = F.lower(strip_ws(typed)) == F.lower(strip_ws(F.col("_ref")))
