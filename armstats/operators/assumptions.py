@@ -97,14 +97,19 @@ def shapiro_wilk(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str =
     scored = short.unionByName(long_runs).withColumn(
         "_s", normal_score_run_sums(F.col("_lo"), F.col("_hi"), F.col("_n").cast("double"))
     )
-    sums = scored.join(stats.select(*gk, F.col("mean").alias("_mean")), gk).groupBy(*gk).agg(
+    # The per-arm numbers are constant within an arm, so they ride along the
+    # one join with the runs instead of a second read of the ranked values.
+    carried = ["n", "mean", "x1", "x2", "xn1", "xn"]
+    per_arm = stats.select(*gk, *[F.col(c).alias(f"_a_{c}") for c in carried])
+    sums = scored.join(per_arm, gk).groupBy(*gk).agg(
+        *[F.max(f"_a_{c}").alias(c) for c in carried],
         F.sum("_s.s2").alias("s"),
         F.sum(F.col("_s.s1") * F.col(x)).alias("t"),
         F.sum("_s.s1").alias("msum"),
-        F.sum(F.col("_cnt") * (F.col(x) - F.col("_mean")) ** 2).alias("ss"),
+        F.sum(F.col("_cnt") * (F.col(x) - F.col("_a_mean")) ** 2).alias("ss"),
     )
     agg = (
-        stats.join(sums, gk)
+        sums
         .withColumn("_top", normal_scores(F.col("n").cast("double"), F.col("n").cast("double")))
         .withColumn("_next", normal_scores(F.greatest(F.col("n") - 1, F.lit(1)).cast("double"),
                                              F.col("n").cast("double")))
