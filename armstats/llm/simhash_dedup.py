@@ -14,7 +14,7 @@ copies the corpus has.  Pairs that meet are verified by their bit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,7 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col
 
 def _stars(found: np.ndarray, ids: np.ndarray, max_bits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Links that join the fingerprints of one posting list just as all their links within ``max_bits`` would."""
+    found = found.view(np.uint64)  # bits of negative numbers are not counted as they are
     members, centres, left = [], [], np.arange(len(found))
     while len(left) > 1:
         centre, frontier, left = left[0], left[:1], left[1:]
@@ -91,7 +92,7 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = [np.empty(0, dtype=np.int64)] * 4
-        for batch in [*[None], *[]] if batches is None else _with_end(batches):
+        for batch in chain(batches, [None]):  # None: the end
             if batch is not None:
                 rest = [np.concatenate((old, batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64)))
                         for i, old in enumerate(rest)]
@@ -114,11 +115,6 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return postings.repartition("set", "shared").sortWithinPartitions("set", "shared").mapInArrow(linked, "a long, b long")
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(doc_id, fingerprint as 16 hex digits, component_id) for every row of ``docs``.
@@ -137,3 +133,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
     return found.join(classes, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """The row with the smallest id of each group of :func:`near_duplicates`, with all columns of ``docs``.
+
+    Rows that repeat an id are taken for one document, of which one row stays.
+    Rows without an id cannot be told apart by it: of those, one of each text stays.
+    """
+    found = near_duplicates(docs.filter(F.col(id_col).isNotNull()), shingle, max_bits, id_col, text_col)
+    first = found.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    nameless = docs.filter(F.col(id_col).isNull()).dropDuplicates([text_col])
+    return docs.dropDuplicates([id_col]).join(first, id_col, "left_semi").unionByName(nameless)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def column_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
@@ -18,44 +20,60 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def coded_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """(distinct words, number of each word in them, bounds): text i has the words from ``bounds[i]`` to ``bounds[i + 1]``.
+
+    Words lie between ASCII white space; ``lower`` turns A-Z to lower case.
+    Null counts as empty.
+    """
+    texts = texts.fill_null("")
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    found = split.flatten()
+    filled = pc.not_equal(found, "")
+    before = np.concatenate(([0], np.cumsum(filled.to_numpy(zero_copy_only=False))))
+    bounds = before[split.offsets.to_numpy()] if len(texts) else np.zeros(1, dtype=np.int64)
+    encoded = found.filter(filled).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy(), bounds
+
+
 class WordTokenizer:
     """Token ids by a vocabulary that never joins text across white space.
 
-    Words repeat far more often than texts do, so each distinct word is encoded
-    once per task; the ids of a text are those of its words in order.
+    Words repeat far more often than texts do, so each distinct word of a batch
+    is encoded once; the ids of a text are those of its words in order.
     """
 
-    MAX_WORDS = 400_000  # the cache is emptied at this size, which bounds memory
+    CHUNK = 20_000  # words encoded together, which bounds memory
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._ids: dict[bytes, bytes] = {}
-
-    def _learn(self, parts: list[bytes]) -> None:
-        new = list({part for part in parts if part not in self._ids})
-        if not new:
-            return
-        if len(self._ids) > self.MAX_WORDS:
-            self._ids.clear()
-            new = list(set(parts))
-        encoded = self._tokenizer.encode_batch([part.decode("utf-8", "replace") for part in new],
-                                               add_special_tokens=False)
-        for part, found in zip(new, encoded):
-            self._ids[part] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        parts = text.split()
-        self._learn(parts)
-        return b"".join(map(self._ids.__getitem__, parts))
-
-    def encode_many(self, texts: list[bytes]) -> list[bytes]:
-        """``encode`` for several texts, looking up their new words together."""
-        self._learn([part for text in texts for part in set(text.split())])
-        return [self.encode(text) for text in texts]
+
+    def _encoded(self, distinct: pa.Array) -> Iterator[list[int]]:
+        for at in range(0, len(distinct), self.CHUNK):
+            part = distinct.slice(at, self.CHUNK).to_pylist()
+            for found in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                yield found.ids
+
+    def lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each word, bounds of the texts as in :func:`coded_words`)."""
+        distinct, codes, bounds = coded_words(texts)
+        return np.fromiter(map(len, self._encoded(distinct)), np.int64, len(distinct))[codes], bounds
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit numbers."""
+        distinct, codes, bounds = coded_words(texts)
+        parts = [np.array(ids, dtype="<u4") for ids in self._encoded(distinct)]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        table = np.concatenate([np.empty(0, dtype="<u4"), *parts])
+        starts = np.cumsum(sizes) - sizes
+        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            own = codes[first:last]
+            size = sizes[own]
+            yield table[np.repeat(starts[own] - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
 
 def default_vocabulary() -> str:
