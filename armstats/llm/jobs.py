@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from armstats.llm import quality
 from armstats.llm.language_model import score_texts
 from armstats.llm.mixing import mix
-from armstats.llm.packing import pack
+from armstats.llm.packing import place_pieces, tokenized_pieces
 from armstats.llm.sharding import hilbert_shards
 from armstats.llm.simhash_dedup import near_duplicates
+from armstats.llm.texts import default_vocabulary
 from armstats.llm.vector_dedup import near_duplicate_vectors
 from armstats.llm.vector_search import nearest
 from armstats.llm.web_archives import read_archives, write_archives
@@ -66,8 +67,9 @@ def quality_selection(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
-    return pack(read_table(spark, base, "documents"), 2048).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = tokenized_pieces(read_table(spark, base, "documents"), 2048, default_vocabulary())
+    return place_pieces(pieces.select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048)
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:

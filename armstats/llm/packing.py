@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from armstats.llm.ordering import in_order
 from armstats.llm.texts import WordTokenizer, default_vocabulary
-from armstats.sources.sinks import fresh_path, write_parquet
+from armstats.sources.sinks import fresh_path
 
 Plan = list[tuple[tuple[int, ...], int]]  # (lengths in a sequence, number of such sequences)
 
@@ -178,18 +178,17 @@ def tokenized_pieces(docs: DataFrame, capacity: int, vocabulary: str, end_id: in
         cut, f"id {kind}, piece int, start long, length long, ids binary")
 
 
-def pack(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, end_id: int = 0,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, piece, start, length, ids, sequence_id, offset) for each piece of every document.
+def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, so that sequences hold at most ``capacity`` tokens without gaps.
 
-    Sequences hold at most ``capacity`` tokens; pieces lie in them without gaps
-    from offset 0.  ``vocabulary`` is a tokenizer file, by default the word-end
-    BPE in the folder that TOKENIZER_DIR names.  Repeated rows are packed as
-    often as they occur; other columns are ignored.
+    ``pieces`` have a ``length`` from 1 to ``capacity``; all other columns are
+    carried along.  Only lengths and row numbers are sorted.
     """
-    pieces = tokenized_pieces(docs, capacity, vocabulary or default_vocabulary(), end_id, id_col, text_col)
-    written = write_parquet(pieces, fresh_path(docs.sparkSession, "pieces"))
-    ranked, _ = in_order(written, [F.col("length"), F.col("id"), F.col("piece")], "_rank")
+    columns = pieces.columns
+    path = fresh_path(pieces.sparkSession, "pieces")
+    pieces.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    written = pieces.sparkSession.read.parquet(path)
+    ranked, _ = in_order(written.select("_row", "length"), [F.col("length"), F.col("_row")], "_rank")
     counts = {row["length"]: row["count"] for row in written.groupBy("length").count().collect()}  # capacity rows at most
     first, sequences, sequence, offset, length = _places(plan_sequences(counts, capacity))
 
@@ -202,5 +201,17 @@ def pack(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, e
             [pa.array(sequence[at] + turn % sequences[at]), pa.array(offset[at] + turn // sequences[at] * length[at])],
             ["sequence_id", "offset"])
 
-    return ranked.withColumn("_place", placed("_rank")).select(
-        F.col("id").alias(id_col), "piece", "start", "length", "ids", "_place.sequence_id", "_place.offset")
+    places = ranked.select("_row", placed("_rank").alias("_place"))
+    return written.join(places, "_row").select(*columns, "_place.sequence_id", "_place.offset")
+
+
+def pack(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, end_id: int = 0,
+         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, piece, start, length, ids, sequence_id, offset) for each piece of every document.
+
+    ``vocabulary`` is a tokenizer file, by default the word-end BPE in the folder
+    that TOKENIZER_DIR names.  Repeated rows are packed as often as they occur;
+    other columns are ignored.
+    """
+    pieces = tokenized_pieces(docs, capacity, vocabulary or default_vocabulary(), end_id, id_col, text_col)
+    return place_pieces(pieces.withColumnRenamed("id", id_col), capacity)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,38 +38,56 @@ def coded_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndar
 
 
 class WordTokenizer:
-    """Token ids by a vocabulary that never joins text across white space.
+    """Token ids by a vocabulary that ignores case and never joins text across white space.
 
     Words repeat far more often than texts do, so each distinct word of a batch
-    is encoded once; the ids of a text are those of its words in order.
+    is encoded once.  Most are letters and closing punctuation, which the
+    vocabulary splits from letters anyway; the two parts are looked up on their
+    own, and normalised and split further only if they are not plain letters.
     """
 
-    CHUNK = 20_000  # words encoded together, which bounds memory
+    MAX_PARTS = 500_000  # the known parts are dropped at this number, which bounds memory
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._parts: dict[str, list[int]] = {}
+
+    def _part(self, part: str) -> list[int]:
+        found = self._parts.get(part)
+        if found is None:
+            pieces = [part]
+            if not (part.isascii() and part.isalpha()):
+                normal = self._tokenizer.normalizer.normalize_str(part)
+                pieces = [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+            tokenize = self._tokenizer.model.tokenize
+            found = self._parts[part] = [token.id for piece in pieces for token in tokenize(piece)]
+        return found
 
     def _encoded(self, distinct: pa.Array) -> Iterator[list[int]]:
-        for at in range(0, len(distinct), self.CHUNK):
-            part = distinct.slice(at, self.CHUNK).to_pylist()
-            for found in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield found.ids
+        for word in distinct.to_pylist():
+            if len(self._parts) > self.MAX_PARTS:
+                self._parts.clear()
+            letters = word.rstrip(".,;:!?")
+            if letters.isalpha() and len(letters) < len(word):
+                yield self._part(letters) + self._part(word[len(letters):])
+            else:
+                yield self._part(word)
 
     def lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each word, bounds of the texts as in :func:`coded_words`)."""
-        distinct, codes, bounds = coded_words(texts)
+        distinct, codes, bounds = coded_words(texts, lower=True)
         return np.fromiter(map(len, self._encoded(distinct)), np.int64, len(distinct))[codes], bounds
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers."""
-        distinct, codes, bounds = coded_words(texts)
-        parts = [np.array(ids, dtype="<u4") for ids in self._encoded(distinct)]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        table = np.concatenate([np.empty(0, dtype="<u4"), *parts])
+        distinct, codes, bounds = coded_words(texts, lower=True)
+        table, sizes = array("I"), np.zeros(len(distinct), dtype=np.int64)
+        for k, ids in enumerate(self._encoded(distinct)):
+            table.extend(ids)
+            sizes[k] = len(ids)
+        table = np.array(table, dtype="<u4")
         starts = np.cumsum(sizes) - sizes
         for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             own = codes[first:last]
