@@ -25,10 +25,19 @@ from armstats.llm.texts import coded_words
 from armstats.sources.sinks import fresh_path, write_parquet
 
 MIN_BLOCKS = 10  # so that leaving one out leaves most of a small corpus
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 LEVELS = 256  # steps of a quarter of a power of two, from 2**-32 to 2**32
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: bytes that are alike lie together and compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), 8).T.tobytes()
+
+
+def _unpacked(data: pa.BinaryScalar, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(keys of all tokens, where each text starts): words in lower case, then an end for each text.
 
@@ -103,23 +112,24 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                        F.col(text_col).cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(MIN_BLOCKS, -(-size // BLOCK_BYTES))
+    n_owners = n_blocks // 2
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.substring("text", 1, 100)), F.lit(n_blocks)).cast("int"))
 
     def sent(texts: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
         distinct, _, counts, _ = _counted(_whole(texts["text"]), texts["learn"].to_numpy())
-        owner = (distinct >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)
-        cuts = np.searchsorted(owner, np.arange(n_blocks + 1))
-        full = [k for k in range(n_blocks) if cuts[k] < cuts[k + 1]]
+        owner = (distinct >> np.uint64(32)) * np.uint64(n_owners) >> np.uint64(32)
+        cuts = np.searchsorted(owner, np.arange(n_owners + 1))
+        full = [k for k in range(n_owners) if cuts[k] < cuts[k + 1]]
         parts = [slice(cuts[k], cuts[k + 1]) for k in full]
         return pa.table({
             "owner": pa.array(full, pa.int32()), "block": pa.array([texts["block"][0].as_py()] * len(full), pa.int32()),
-            "keys": pa.array([distinct[part].tobytes() for part in parts], pa.binary()),
-            "counts": pa.array([counts[part].astype("<u4").tobytes() for part in parts], pa.binary())})
+            "keys": pa.array([_packed(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+            "counts": pa.array([_packed(counts[part]) for part in parts], pa.binary())})
 
     def added(entries: pa.Table) -> pa.Table:
-        keys, counts = [np.frombuffer(b"".join(entries[name].to_pylist()), kind) for name, kind in
-                        (("keys", "<u8"), ("counts", "<u4"))]
+        keys = np.concatenate([np.cumsum(_unpacked(one, "<u8"), dtype=np.uint64) for one in entries["keys"]])
+        counts = np.concatenate([_unpacked(one, "<i8") for one in entries["counts"]])
         distinct, at = np.unique(keys, return_inverse=True)
         totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
         cuts = np.cumsum([0, *[len(one.as_buffer()) // 8 for one in entries["keys"]]])
@@ -127,13 +137,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         words = int(np.count_nonzero(totals[distinct & np.uint64(1) == 0]))
         return pa.table({
             "block": entries["block"], "owner": entries["owner"],
-            "totals": pa.array([own[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "totals": pa.array([_packed(own[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
             "words": pa.array([words] + [0] * (len(cuts) - 2), pa.int64())})  # told once for each owner
 
     def answered(texts: pa.Table, totals: pa.Table) -> pa.Table:
         texts, totals = texts.combine_chunks(), totals.sort_by("owner")
         distinct, at, own, starts = _counted(_whole(texts["text"]), texts["learn"].to_numpy())
-        found = np.frombuffer(b"".join(totals["totals"].to_pylist()), "<i8")
+        found = np.concatenate([_unpacked(one, "<i8") for one in totals["totals"]])
         n = len(at) // 2
         word, pair = found[at[:n]], found[at[n:]]
         rest = found - own  # what all other blocks hold
@@ -151,8 +161,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             "n_known": pa.array([*np.add.reduceat(word > 0, starts, dtype=np.int64).tolist(), sum(totals["words"].to_pylist())],
                                 pa.int64()),
             "logs": pa.array([*np.add.reduceat(np.log10(word + 0.5), starts).tolist(), None], pa.float64()),
-            "words": pa.array([word[a:b].astype("<i8").tobytes() for a, b in zip(starts, ends)] + [None], pa.binary()),
-            "pairs": pa.array([pair[a:b].astype("<i8").tobytes() for a, b in zip(starts, ends)] + [None], pa.binary()),
+            "words": pa.array([_packed(word[a:b]) for a, b in zip(starts, ends)] + [None], pa.binary()),
+            "pairs": pa.array([_packed(pair[a:b]) for a, b in zip(starts, ends)] + [None], pa.binary()),
             "cells": pa.array([None] * m + [cells], pa.list_(pa.int64())),
             "amounts": pa.array([None] * m + [amounts], pa.list_(pa.int64()))})
 
@@ -179,7 +189,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     def mixed(words: pa.Array, pairs: pa.Array) -> pa.Array:
         scores = []
         for one, two in zip(words, pairs):
-            word, pair = np.frombuffer(one.as_buffer(), "<i8"), np.frombuffer(two.as_buffer(), "<i8")
+            word, pair = _unpacked(one, "<i8"), _unpacked(two, "<i8")
             context = np.roll(word, 1)  # the last token is an end, the context of the first
             share = weights[:, _bucket(context)]
             chance = share[0] * pair / np.maximum(context, 1) + share[1] * word / max(n, 1) + share[2] / (vocabulary + 1)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armstats.llm.texts import coded_words
+from armstats.llm.texts import coded_words, slices
 from armstats.sources.sinks import fresh_path, write_parquet
 
 OTHER = "(other)"
@@ -48,10 +48,13 @@ class TopicModel:
 
         @F.arrow_udf("tokens long, topic int")
         def described(texts: pa.Array) -> pa.Array:
-            sizes, profiles = _profiles(texts, centres.shape[1])
-            distance = (centres ** 2).sum(axis=1) - 2 * profiles @ centres.T
-            return pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(distance.argmin(axis=1), pa.int32())], ["tokens", "topic"])
+            tokens, topics = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for part in slices(texts):
+                sizes, profiles = _profiles(part, centres.shape[1])
+                tokens.append(sizes)
+                topics.append(((centres ** 2).sum(axis=1) - 2 * profiles @ centres.T).argmin(axis=1))
+            return pa.StructArray.from_arrays([pa.array(np.concatenate(tokens), pa.int64()),
+                                               pa.array(np.concatenate(topics), pa.int32())], ["tokens", "topic"])
 
         return described(text.cast("string"))
 
@@ -60,7 +63,8 @@ def fit_topics(docs: DataFrame, topics: int = 8, text_col: str = "text", width:
     """Find topics by k-means over all texts."""
     @F.arrow_udf("array<float>")
     def profile(texts: pa.Array) -> pa.Array:
-        values = _profiles(texts, width)[1].astype(np.float32).ravel()
+        parts = [_profiles(part, width)[1].astype(np.float32).ravel() for part in slices(texts)]
+        values = np.concatenate([np.empty(0, np.float32), *parts])
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, width, dtype=np.int32)), pa.array(values))
 
     found = write_parquet(docs.select(profile(F.col(text_col).cast("string")).alias("profile")),

@@ -11,9 +11,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def column_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
+SLICE = 1000  # texts handled together, which bounds memory
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in runs of a bounded number."""
+    for at in range(0, len(texts), SLICE):
+        yield texts.slice(at, SLICE)
+
+
+def column_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text; null counts as empty."""
-    return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
+    for part in slices(texts):
+        for text in part.cast(pa.binary()).to_pylist():
+            yield text or b""
 
 
 def words(text: bytes) -> list[bytes]:
@@ -40,13 +51,13 @@ def coded_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndar
 class WordTokenizer:
     """Token ids by a vocabulary that ignores case and never joins text across white space.
 
-    Words repeat far more often than texts do, so each distinct word of a batch
-    is encoded once.  Most are letters and closing punctuation, which the
+    Words repeat far more often than texts do, so each distinct word of a slice
+    is looked up once.  Most are letters and closing punctuation, which the
     vocabulary splits from letters anyway; the two parts are looked up on their
     own, and normalised and split further only if they are not plain letters.
     """
 
-    MAX_PARTS = 500_000  # the known parts are dropped at this number, which bounds memory
+    MAX_PARTS = 300_000  # the known parts are dropped at this number, which bounds memory
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -82,17 +93,18 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers."""
-        distinct, codes, bounds = coded_words(texts, lower=True)
-        table, sizes = array("I"), np.zeros(len(distinct), dtype=np.int64)
-        for k, ids in enumerate(self._encoded(distinct)):
-            table.extend(ids)
-            sizes[k] = len(ids)
-        table = np.array(table, dtype="<u4")
-        starts = np.cumsum(sizes) - sizes
-        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            own = codes[first:last]
-            size = sizes[own]
-            yield table[np.repeat(starts[own] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        for part in slices(texts):
+            distinct, codes, bounds = coded_words(part, lower=True)
+            table, sizes = array("I"), np.zeros(len(distinct), dtype=np.int64)
+            for k, ids in enumerate(self._encoded(distinct)):
+                table.extend(ids)
+                sizes[k] = len(ids)
+            known = np.array(table, dtype="<u4")
+            starts = np.cumsum(sizes) - sizes
+            for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                own = codes[first:last]
+                size = sizes[own]
+                yield known[np.repeat(starts[own] - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
 
 def default_vocabulary() -> str:

@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from armstats.llm.texts import WordTokenizer, default_vocabulary
+from armstats.llm.texts import WordTokenizer, default_vocabulary, slices
 
 SEGMENT = 512  # characters, up to the next white space
 SPACE = re.compile("[\t-\r ]")
 TREE = "struct<characters:array<int>,tokens:array<int>>"
 EDITED = f"text string, tree {TREE}, encoded long"
+SUMS = pa.list_(pa.int32())
+EDITED_ARROW = pa.struct([("text", pa.string()), ("tree", pa.struct([("characters", SUMS), ("tokens", SUMS)])),
+                          ("encoded", pa.int64())])
 
 
 def segments(text: str) -> list[str]:
@@ -101,12 +104,16 @@ def count_tree(text: Column, vocabulary: str | None = None) -> Column:
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = WordTokenizer(path)
         for texts in batches:
-            split = [segments(one or "") for one in texts.to_pylist()]
-            flat = [part for parts in split for part in parts]
-            bounds = pa.array(np.cumsum([0, *map(len, split)]), pa.int32())
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(bounds, pa.array(values, pa.int32())) for values in
-                 (list(map(len, flat)), _segment_tokens(tokenizer, flat))], ["characters", "tokens"])
+            sizes, characters, tokens = [0], [], []
+            for some in slices(texts):
+                split = [segments(one or "") for one in some.to_pylist()]
+                flat = [part for parts in split for part in parts]
+                sizes += map(len, split)
+                characters += map(len, flat)
+                tokens += _segment_tokens(tokenizer, flat)
+            bounds = pa.array(np.cumsum(sizes), pa.int32())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, pa.array(values, pa.int32()))
+                                              for values in (characters, tokens)], ["characters", "tokens"])
 
     return counted(text.cast("string"))
 
@@ -126,7 +133,8 @@ def edit_text(text: Column, tree: Column, edits: Column, vocabulary: str | None
     def edited(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         tokenizer = WordTokenizer(path)
         for batch in batches:
-            yield _edited(tokenizer, *[column.to_pylist() for column in batch])
+            done = [_edited(tokenizer, *[column.to_pylist() for column in some]) for some in zip(*map(slices, batch))]
+            yield pa.concat_arrays(done) if done else pa.array([], EDITED_ARROW)
 
     return edited(text.cast("string"), tree, edits)
 
@@ -149,9 +157,8 @@ def _edited(tokenizer: WordTokenizer, texts: list[str | None], trees: list[dict]
     for (row, leaf, part), n in zip(waiting, _segment_tokens(tokenizer, [part for *_, part in waiting])):
         results[row][2].put(leaf, n)
         encoded[row] += len(part)
-    sums = pa.list_(pa.int32())
     trees = pa.StructArray.from_arrays(
-        [pa.array([one[k].leaves(len(one[0])) for one in results], sums) for k in (1, 2)], ["characters", "tokens"])
+        [pa.array([one[k].leaves(len(one[0])) for one in results], SUMS) for k in (1, 2)], ["characters", "tokens"])
     return pa.StructArray.from_arrays(
         [pa.array(["".join(parts) for parts, *_ in results], pa.string()), trees, pa.array(encoded, pa.int64())],
         ["text", "tree", "encoded"])
