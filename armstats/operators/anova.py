@@ -20,7 +20,8 @@ def anova_terms(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per keys: k, n_rows, ssb, ssw from a moments table (n, mean, m2)."""
     w = Window.partitionBy(*keys)
     with_grand = moments.withColumn("_nn", F.sum("n").over(w)).withColumn(
-        "_grand", F.sum(F.col("n") * F.col("mean")).over(w) / F.col("_nn")
+        "_grand", F.when(F.min("mean").over(w) == F.max("mean").over(w), F.col("mean"))  # equal means have no rounding error
+        .otherwise(F.sum(F.col("n") * F.col("mean")).over(w) / F.col("_nn"))
     )
     return with_grand.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("k"),

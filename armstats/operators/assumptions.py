@@ -135,7 +135,7 @@ def shapiro_wilk(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str =
         .when(F.col("n") <= 5, num_small)
         .otherwise(num_big)
     )
-    valid = (F.col("n") >= 3) & F.col("ss").isNotNull() & ~F.isnan("ss") & (F.col("ss") > 0)
+    valid = (F.col("n") >= 3) & F.col("ss").isNotNull() & ~F.isnan("ss") & (d_out > 0)
     w = F.when(valid, nan_to_null(num * num / F.col("ss")))
     wc = F.least(w, F.lit(1.0))
     # p-value by sample-size branch.

@@ -11,16 +11,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def exact_mean(x: str) -> Column:
+    """Mean of ``x``; of equal values it is that value, which a rounded sum might miss."""
+    return F.when(constant(x), F.min(x)).otherwise(F.avg(x))
+
+
+def constant(x: str) -> Column:
+    """True if all values of a group are the same finite number."""
+    return (F.min(x) == F.max(x)) & (F.abs(F.max(x)) < float("inf"))
+
+
 def arm_moments(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str = "x") -> DataFrame:
     """One row per (keys, arm): n, mean, m2."""
     return obs.groupBy(*keys, arm).agg(
         F.count(x).alias("n"),
-        F.avg(x).alias("mean"),
-        (F.var_pop(x) * F.count(x)).alias("m2"),
+        exact_mean(x).alias("mean"),
+        F.when(constant(x), 0.0).otherwise(F.var_pop(x) * F.count(x)).alias("m2"),
     )
 
 

@@ -15,7 +15,7 @@ from armstats.operators import decisions
 from armstats.operators.anova import anova, anova_from_moments, anova_terms, welch_anova
 from armstats.operators.assumptions import levene, shapiro_wilk
 from armstats.operators.combine import merge_moments
-from armstats.operators.moments import arm_kpi, arm_moments
+from armstats.operators.moments import arm_kpi, arm_moments, exact_mean
 from armstats.operators.posthoc import critical_values, tukey_pairs
 from armstats.operators.power import detectable_lift
 from armstats.operators.quantiles import box_outlier_rows, box_summary, describe
@@ -149,7 +149,7 @@ def market_anova_job(spark: SparkSession, base: str) -> DataFrame:
 def location_level_anova_job(spark: SparkSession, base: str) -> DataFrame:
     """ANOVA on store-level mean sales, so a store's weekly rows count once."""
     obs = observations(spark, base).filter(F.col("location_id").isNotNull())
-    units = obs.groupBy(*EXP, "location_id", "arm").agg(F.avg("x").alias("unit_mean"))
+    units = obs.groupBy(*EXP, "location_id", "arm").agg(exact_mean("x").alias("unit_mean"))
     res = anova(units, EXP, "arm", "unit_mean")
     return res.select(*EXP, F.col("n_rows").alias("n_units"), "f", "df1", "df2", "p_value")
 

@@ -32,6 +32,8 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')  # a quote within a quoted field is doubled
+        .option("columnPruning", False)  # else lines are only checked when all columns are read
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("nullValue", NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)

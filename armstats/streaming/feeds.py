@@ -20,9 +20,6 @@ from armstats.sources.cleaning import CLEAN_COLUMNS, clean_rows
 from armstats.sources.tables import CAMPAIGN_ROWS_SCHEMA
 
 RESULT_COLUMNS = ["experiment_id", "n_rows", "n_arms", "f", "p_value", "winner", "runner_up", "lift_pct", "tier", "action"]
-# How far arrival times may run backwards inside the feed before a repeated
-# row is no longer recognised; the feed itself arrives in loaded_at order.
-DEFAULT_DEDUP_DELAY = "1 day"
 
 
 def feed(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,23 +38,39 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
     return query
 
 
+def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that :func:`ingest_clean` writes."""
+    return spark.read.parquet(out_dir).select(*CLEAN_COLUMNS)
+
+
 def ingest_clean(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 files_per_batch: int | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
-                 until_done: bool = True) -> StreamingQuery:
-    """Append the distinct clean rows of the feed to a Parquet table.
+                 files_per_batch: int | None = None, until_done: bool = True) -> StreamingQuery:
+    """Append the distinct clean rows of the feed to a Parquet table, in whatever order files arrive.
 
     Exact repeats (equal in every column) are kept once.  Copies of a row share
-    its loaded_at, so the dedup state is bounded by the watermark on loaded_at
-    instead of growing with the whole history.
+    its loaded_at, so a batch is compared with the stored rows of its own load
+    dates only.  Each batch has its own folder, which a replay replaces.
     """
-    clean = clean_rows(feed(spark, source_dir, files_per_batch))
-    distinct = clean.withWatermark("loaded_at", dedup_delay).dropDuplicates(CLEAN_COLUMNS)
+    def store(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        day = F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date"))
+        rows = batch.select(*CLEAN_COLUMNS).withColumn("load_date", day).distinct().persist()
+        try:
+            fresh = rows
+            if epoch:
+                stored = session.read.parquet(out_dir).filter(F.col("batch") != epoch)
+                same_days = stored.join(rows.select("load_date").distinct(), "load_date", "left_semi")
+                fresh = rows.subtract(same_days.select(*rows.columns))
+            fresh.write.mode("overwrite").partitionBy("load_date").parquet(f"{out_dir}/batch={epoch}")
+        finally:
+            rows.unpersist()
+
     query = (
-        distinct.writeStream.format("parquet")
-        .outputMode("append")
+        clean_rows(feed(spark, source_dir, files_per_batch)).writeStream
         .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(store)
         .trigger(availableNow=True)
-        .start(out_dir)
+        .start()
     )
     return _run(query, until_done)
 
