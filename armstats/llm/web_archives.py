@@ -9,6 +9,7 @@ any other table and a lost task is simply written again.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -81,7 +82,7 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
     per_file = max(1, int(file_bytes * sizes[0] / max(sizes[1] or 0, 1)))
     records = with_originals(pages, id_col, payload_col, min_bytes).select(
         _record(id_col, url_col, payload_col, date).alias("value"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", min(per_file, 1_000_000)).text(path)
+    records.write.option("compression", "gzip").option("lineSep", END).option("maxRecordsPerFile", min(per_file, 1_000_000)).text(path)
     return path
 
 
@@ -113,10 +114,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     names = [field.split()[0] for field in RECORDS.split(", ")]
 
+    def zipped(data: pa.BinaryScalar) -> bool:
+        return data.as_buffer()[:2].to_pybytes() == b"\x1f\x8b"
+
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
-                records = list(_parse(data.as_py()))
+                records = list(_parse(gzip.decompress(data.as_py()) if zipped(data) else data.as_py()))
                 if records:
                     columns = [pa.array(column, type) for column, type in zip(
                         zip(*records), [pa.string()] * 4 + [pa.int64()] + [pa.string()] * 2)]
