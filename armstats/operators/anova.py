@@ -16,8 +16,12 @@ from armstats.functions.distributions import f_upper_tail, nan_to_null
 from armstats.operators.moments import arm_moments
 
 
-def anova_terms(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per keys: k, n_rows, ssb, ssw from a moments table (n, mean, m2)."""
+def anova_terms(moments: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row per keys: k, n_rows, ssb, ssw from a moments table (n, mean, m2).
+
+    ``more`` are further aggregates over the arms.  What a caller needs beside
+    the terms comes with them, so that the observations are read only once.
+    """
     w = Window.partitionBy(*keys)
     with_grand = moments.withColumn("_nn", F.sum("n").over(w)).withColumn(
         "_grand", F.when(F.min("mean").over(w) == F.max("mean").over(w), F.col("mean"))  # equal means have no rounding error
@@ -28,9 +32,15 @@ def anova_terms(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("n").alias("n_rows"),
         F.sum(F.col("n") * (F.col("mean") - F.col("_grand")) ** 2).alias("ssb"),
         F.sum("m2").alias("ssw"),
+        *more,
     )
 
 
+def arm_list(arm: str = "arm") -> Column:
+    """Aggregate: struct(arm, n, mean) of every arm, as many as the group compares."""
+    return F.collect_list(F.struct(F.col(arm).alias("arm"), "n", "mean"))
+
+
 def f_statistic(k: Column, n: Column, ssb: Column, ssw: Column) -> Column:
     """F with the null and infinity rules: null for k < 2, N = k or no variation;
     +inf when arms differ but are constant inside."""

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from armstats.functions.formatting import MISSING, fixed, integer, scientific
@@ -84,26 +82,22 @@ def report_text(title: Column, n_rows: Column, f: Column, p_value: Column, winne
     return F.when(F.coalesce(n_rows, F.lit(0)) == 0, no_data).otherwise(full)
 
 
-def digest_text(top: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """keys, digest: the top arms in rank order, then F, p, lift and tier.
-
-    ``top`` has keys, rank, arm, mean, n (at most a handful of rows per key);
-    ``stats`` has keys, f, p_value, lift_pct, tier.
-    """
+def top_lines(top: int, arm: str = "arm") -> Column:
+    """Aggregate over ranked arms (rank, ``arm``, shown_mean, n): a line for each of
+    the ``top`` best, in rank order."""
     line = F.concat(
-        F.col("rank").cast("string"), F.lit(". promotion "), integer(F.col("arm")),
-        F.lit(": mean "), fixed(F.col("mean"), 2), F.lit(", n "), F.col("n").cast("string"),
-    )
-    listed = top.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("rank").alias("r"), line.alias("t")))).alias("_lines")
+        F.col("rank").cast("string"), F.lit(". promotion "), integer(F.col(arm)),
+        F.lit(": mean "), fixed(F.col("shown_mean"), 2), F.lit(", n "), F.col("n").cast("string"),
     )
-    arms_text = F.array_join(F.transform(F.col("_lines"), lambda s: s["t"]), "; ")
+    listed = F.collect_list(F.when(F.col("rank") <= top, F.struct(F.col("rank").alias("r"), line.alias("t"))))
+    return F.transform(F.array_sort(listed), lambda one: one["t"])
+
+
+def digest_text(lines: Column, f: Column, p_value: Column, lift: Column, evidence: Column) -> Column:
+    """The top arms in rank order, then F, p, lift and tier."""
     tail = F.concat(
-        F.lit("F = "), fixed(F.col("f"), 4), F.lit("; p = "), scientific(F.col("p_value"), 3),
-        F.lit("; lift = "), F.when(F.col("lift_pct").isNull(), F.lit(MISSING))
-        .otherwise(F.concat(fixed(F.col("lift_pct"), 2), F.lit("%"))),
-        F.lit("; evidence = "), F.col("tier"),
-    )
-    return stats.join(listed, list(keys), "left").select(
-        *keys, F.concat_ws(" | ", F.concat(F.lit("Top arms: "), F.coalesce(arms_text, F.lit(MISSING))), tail).alias("digest")
+        F.lit("F = "), fixed(f, 4), F.lit("; p = "), scientific(p_value, 3),
+        F.lit("; lift = "), F.when(lift.isNull(), F.lit(MISSING)).otherwise(F.concat(fixed(lift, 2), F.lit("%"))),
+        F.lit("; evidence = "), evidence,
     )
+    return F.concat_ws(" | ", F.concat(F.lit("Top arms: "), F.array_join(lines, "; ")), tail)

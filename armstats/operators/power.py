@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from armstats.functions.distributions import nan_to_null
 from armstats.operators.anova import anova_terms
-from armstats.operators.ranking import leaderboard, lift_pct
+from armstats.operators.ranking import best_two, lift_pct, place
 
 
 def power_multiplier(alpha: float = 0.05, power: float = 0.8) -> float:
@@ -38,37 +38,25 @@ def detectable_lift(moments: DataFrame, keys: Sequence[str], alpha: float = 0.05
     when the observed difference is zero or undefined.
     """
     keys = list(keys)
-    terms = anova_terms(moments, keys)
-    mse = terms.select(
-        *keys,
-        nan_to_null(F.try_divide(F.col("ssw"), (F.col("n_rows") - F.col("k")).cast("double"))).alias("_mse"),
-    )
-    kpi = moments.select(*keys, arm, nan_to_null(F.col("mean")).alias("mean"), "n")
-    board = leaderboard(kpi, keys, arm)
-    r = F.col("rank")
-    top = board.filter(r <= 2).groupBy(*keys).agg(
-        F.max(F.when(r == 1, F.col(arm))).alias("winner"),
-        F.max(F.when(r == 2, F.col(arm))).alias("runner_up"),
-        F.max(F.when(r == 1, F.col("n"))).alias("n_winner"),
-        F.max(F.when(r == 2, F.col("n"))).alias("n_runner_up"),
-        F.max(F.when(r == 1, F.col("mean"))).alias("_mw"),
-        F.max(F.when(r == 2, F.col("mean"))).alias("_mr"),
-    )
-    se = F.sqrt(F.col("_mse") * (1.0 / F.col("n_winner") + 1.0 / F.col("n_runner_up")))
+    shown = moments.withColumn("_shown", nan_to_null(F.col("mean")))
+    ranked = shown.withColumn("rank", place(keys, arm, "_shown"))
+    top = anova_terms(ranked, keys, *best_two({"": arm, "_n": "n", "_mean": "_shown"})).withColumn(
+        "_mse", nan_to_null(F.try_divide(F.col("ssw"), (F.col("n_rows") - F.col("k")).cast("double"))))
+    se = F.sqrt(F.col("_mse") * (1.0 / F.col("winner_n") + 1.0 / F.col("runner_up_n")))
     detect = nan_to_null(F.lit(power_multiplier(alpha, power)) * se)
-    observed = nan_to_null(F.col("_mw") - F.col("_mr"))
+    observed = nan_to_null(F.col("winner_mean") - F.col("runner_up_mean"))
     return (
-        top.join(mse, keys)
+        top
         .withColumn("observed_diff", observed)
         .withColumn("detectable_diff", F.when(F.col("_mse") < float("inf"), detect))
         .select(
             *keys, "winner", "runner_up",
-            F.col("n_winner").cast("bigint").alias("n_winner"),
-            F.col("n_runner_up").cast("bigint").alias("n_runner_up"),
+            F.col("winner_n").cast("bigint").alias("n_winner"),
+            F.col("runner_up_n").cast("bigint").alias("n_runner_up"),
             "observed_diff",
-            lift_pct(F.col("_mw"), F.col("_mr")).alias("observed_lift_pct"),
+            lift_pct(F.col("winner_mean"), F.col("runner_up_mean")).alias("observed_lift_pct"),
             "detectable_diff",
-            lift_pct(F.col("_mr") + F.col("detectable_diff"), F.col("_mr")).alias("detectable_lift_pct"),
+            lift_pct(F.col("runner_up_mean") + F.col("detectable_diff"), F.col("runner_up_mean")).alias("detectable_lift_pct"),
             F.when(F.col("observed_diff") > 0,
                    nan_to_null((F.col("detectable_diff") / F.col("observed_diff")) ** 2)).alias("size_factor"),
             (F.col("observed_diff") >= F.col("detectable_diff")).alias("powered"),

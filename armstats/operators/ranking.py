@@ -6,7 +6,7 @@ observations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,27 +19,32 @@ def lift_pct(best: Column, base: Column) -> Column:
     return nan_to_null(F.try_divide(100.0 * (best - base), base))
 
 
+def place(keys: Sequence[str], arm: str = "arm", mean: str = "mean") -> Column:
+    """1 for the highest mean of its group; equal means rank the smaller arm
+    first and a null mean ranks last."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(mean).desc_nulls_last(), F.col(arm).asc()))
+
+
 def leaderboard(kpi: DataFrame, keys: Sequence[str], arm: str = "arm") -> DataFrame:
-    """keys, rank, arm, mean, n: rank 1 is the highest mean; equal means rank the
-    smaller arm first and a null mean ranks last."""
-    w = Window.partitionBy(*keys).orderBy(F.col("mean").desc_nulls_last(), F.col(arm).asc())
-    return kpi.select(*keys, F.row_number().over(w).alias("rank"), arm, "mean", "n")
+    """keys, rank, arm, mean, n by :func:`place`."""
+    return kpi.select(*keys, place(keys, arm).alias("rank"), arm, "mean", "n")
 
 
 def top_arms(board: DataFrame, top: int = 5) -> DataFrame:
     return board.filter(F.col("rank") <= top)
 
 
+def best_two(values: Mapping[str, str]) -> list[Column]:
+    """Aggregates over arms with a ``rank``: ``winner`` and ``runner_up`` with each
+    suffix of ``values``, from the column that it names."""
+    return [F.max(F.when(F.col("rank") == rank, F.col(column))).alias(name + suffix)
+            for rank, name in ((1, "winner"), (2, "runner_up")) for suffix, column in values.items()]
+
+
 def winner_lift(board: DataFrame, keys: Sequence[str], arm: str = "arm") -> DataFrame:
     """keys, winner, winner_mean, runner_up, runner_up_mean, lift_pct."""
-    r = F.col("rank")
-    agg = board.filter(r <= 2).groupBy(*keys).agg(
-        F.max(F.when(r == 1, F.col(arm))).alias("winner"),
-        F.max(F.when(r == 1, F.col("mean"))).alias("winner_mean"),
-        F.max(F.when(r == 2, F.col(arm))).alias("runner_up"),
-        F.max(F.when(r == 2, F.col("mean"))).alias("runner_up_mean"),
-    )
-    return agg.withColumn("lift_pct", lift_pct(F.col("winner_mean"), F.col("runner_up_mean")))
+    best = board.filter(F.col("rank") <= 2).groupBy(*keys).agg(*best_two({"": arm, "_mean": "mean"}))
+    return best.withColumn("lift_pct", lift_pct(F.col("winner_mean"), F.col("runner_up_mean")))
 
 
 def control_lift(kpi: DataFrame, promotions: DataFrame, keys: Sequence[str] = ("experiment_id",),

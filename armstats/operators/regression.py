@@ -9,28 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armstats.functions.distributions import nan_to_null
-from armstats.operators.anova import anova_terms
+from armstats.operators.anova import anova_terms, arm_list
 
 
 def ols_one_factor(moments: DataFrame, keys: Sequence[str], arm: str = "arm") -> DataFrame:
     """keys, arm, is_intercept, coef, std_err, r2; the smallest arm is the baseline."""
-    terms = anova_terms(moments, keys).select(
-        *keys,
-        F.try_divide(F.col("ssw"), (F.col("n_rows") - F.col("k")).cast("double")).alias("_mse"),
-        (F.col("n_rows") - F.col("k")).alias("_df"),
+    df = F.col("n_rows") - F.col("k")
+    terms = anova_terms(moments, keys, arm_list(arm).alias("_arms"), F.min(arm).alias("_base"),
+                        F.min_by("n", arm).alias("_n0"), F.min_by("mean", arm).alias("_mean0"))
+    base = terms.select(
+        *keys, "_base", "_n0", "_mean0",
+        F.try_divide(F.col("ssw"), df.cast("double")).alias("_mse"),
+        df.alias("_df"),
         F.try_divide(F.col("ssb"), F.col("ssb") + F.col("ssw")).alias("_r2"),
-    )
-    w = Window.partitionBy(*keys)
-    base = (
-        moments.withColumn("_base", F.min(arm).over(w))
-        .withColumn("_n0", F.max(F.when(F.col(arm) == F.col("_base"), F.col("n"))).over(w))
-        .withColumn("_mean0", F.max(F.when(F.col(arm) == F.col("_base"), F.col("mean"))).over(w))
-        .join(terms, list(keys))
-    )
+        F.explode("_arms").alias("_arm"),
+    ).select("*", F.col("_arm.arm").alias(arm), "_arm.n", "_arm.mean")
     is_int = F.col(arm) == F.col("_base")
     mse_ok = (F.col("_df") > 0) & F.col("_mse").isNotNull()
     se = F.when(is_int, F.sqrt(F.col("_mse") / F.col("_n0"))).otherwise(

@@ -4,33 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armstats.functions.distributions import nan_to_null
 from armstats.operators import decisions
-from armstats.operators.anova import anova_from_moments
-from armstats.operators.ranking import leaderboard, winner_lift
+from armstats.operators.anova import anova_from_terms, anova_terms
+from armstats.operators.ranking import best_two, lift_pct, place
 
 RESULT_COLUMNS = ["n_rows", "n_arms", "f", "p_value", "winner", "runner_up", "lift_pct", "tier", "action"]
 
 
-def kpi_from_moments(moments: DataFrame, keys: Sequence[str], arm: str = "arm") -> DataFrame:
-    return moments.select(*keys, arm, nan_to_null(F.col("mean")).alias("mean"), "n")
+def ranked_moments(moments: DataFrame, keys: Sequence[str], arm: str = "arm") -> DataFrame:
+    """``moments`` with ``shown_mean`` (null if undefined) and the arm's ``rank`` by it."""
+    shown = moments.withColumn("shown_mean", nan_to_null(F.col("mean")))
+    return shown.withColumn("rank", place(keys, arm, "shown_mean"))
 
 
-def analysis_summary(moments: DataFrame, keys: Sequence[str], arm: str = "arm") -> DataFrame:
+def analysis_summary(moments: DataFrame, keys: Sequence[str], arm: str = "arm", *more: Column) -> DataFrame:
     """keys, n_rows, n_arms, f, df1, df2, p_value, winner, winner_mean, runner_up,
-    runner_up_mean, lift_pct, tier, action for every key group with rows."""
-    test = anova_from_moments(moments, keys).select(
-        *keys, "n_rows", F.col("k").alias("n_arms"), "f", "df1", "df2", "p_value"
-    )
-    wl = winner_lift(leaderboard(kpi_from_moments(moments, keys, arm), keys, arm), keys, arm)
-    return test.join(wl, list(keys), "left").withColumn(
-        "tier", decisions.tier(F.col("p_value"))
-    ).withColumn(
-        "action", decisions.action(F.col("n_rows"), F.col("n_arms"), F.col("p_value"))
-    )
+    runner_up_mean, lift_pct, tier, action for every key group with rows.
+
+    ``more`` are further aggregates over :func:`ranked_moments`.
+    """
+    best = best_two({"": arm, "_mean": "shown_mean"})
+    terms = anova_terms(ranked_moments(moments, keys, arm), keys, *best, *more)
+    return anova_from_terms(terms, keys).drop("ssb", "ssw").withColumnRenamed("k", "n_arms").withColumns({
+        "lift_pct": lift_pct(F.col("winner_mean"), F.col("runner_up_mean")),
+        "tier": decisions.tier(F.col("p_value")),
+        "action": decisions.action(F.col("n_rows"), F.col("n_arms"), F.col("p_value")),
+    })
 
 
 def with_catalog(catalog: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,10 +19,10 @@ from armstats.operators.moments import arm_kpi, arm_moments, exact_mean
 from armstats.operators.posthoc import critical_values, tukey_pairs
 from armstats.operators.power import detectable_lift
 from armstats.operators.quantiles import box_outlier_rows, box_summary, describe
-from armstats.operators.ranking import control_lift, leaderboard, top_arms, winner_lift
+from armstats.operators.ranking import best_two, control_lift, leaderboard, top_arms, winner_lift
 from armstats.operators.ranks import group_ranks
 from armstats.operators.regression import ols_one_factor
-from armstats.operators.summary import analysis_summary, kpi_from_moments, report_column, with_catalog
+from armstats.operators.summary import analysis_summary, ranked_moments, report_column, with_catalog
 from armstats.sources import tables
 from armstats.sources.cleaning import clean_rows, strip_ws
 
@@ -220,13 +220,8 @@ def tukey_hsd_job(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFr
 
 
 def gated_posthoc_job(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFrame:
-    """Tukey pairs only for experiments whose ANOVA p-value is below 0.05.
-
-    The gate is a semi join placed before the pair rows reach the UDF.
-    """
-    moments = arm_moments(observations(spark, base), EXP)
-    passed = anova_from_moments(moments, EXP).filter(F.col("p_value") < decisions.GATE_LEVEL).select(*EXP)
-    return tukey_pairs(moments.join(passed, EXP, "left_semi"), EXP, alpha=alpha)
+    """Tukey pairs only for experiments whose ANOVA p-value is below 0.05."""
+    return tukey_pairs(arm_moments(observations(spark, base), EXP), EXP, alpha=alpha, gate=decisions.GATE_LEVEL)
 
 
 def tukey_critical_values_job(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFrame:
@@ -237,16 +232,13 @@ def tukey_critical_values_job(spark: SparkSession, base: str, alpha: float = 0.0
 
 def winner_vs_runner_up_job(spark: SparkSession, base: str) -> DataFrame:
     """Whether each winner differs from its runner-up in the Tukey comparison."""
-    moments = arm_moments(observations(spark, base), EXP)
-    wl = winner_lift(leaderboard(kpi_from_moments(moments, EXP), EXP), EXP).filter(F.col("runner_up").isNotNull())
-    pairs = tukey_pairs(moments, EXP)
-    lo = F.least("winner", "runner_up")
-    hi = F.greatest("winner", "runner_up")
-    joined = wl.join(
-        pairs, (wl.experiment_id == pairs.experiment_id) & (lo == pairs.arm1) & (hi == pairs.arm2), "left"
-    )
-    return joined.select(
-        wl.experiment_id, "winner", "runner_up",
+    ranked = ranked_moments(arm_moments(observations(spark, base), EXP), EXP)
+    best = F.array("winner", "runner_up")
+    chosen = (F.col("arm1") == F.array_min(best)) & (F.col("arm2") == F.array_max(best))
+    pairs = tukey_pairs(ranked, EXP, among=(best_two({"": "arm", "_mean": "shown_mean"}), chosen), keep=[
+        "winner", "runner_up", "winner_mean", "runner_up_mean"])
+    return pairs.select(
+        *EXP, "winner", "runner_up",
         nan_to_null(F.col("winner_mean") - F.col("runner_up_mean")).alias("meandiff"),
         "p_adj", F.when(F.col("p_adj").isNotNull(), F.col("reject")).alias("reject"),
     )
@@ -325,10 +317,9 @@ def executive_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def results_digest_job(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     """Compact digest: top arms, F, p, lift and evidence tier per experiment."""
-    moments = arm_moments(observations(spark, base), EXP)
-    summary = analysis_summary(moments, EXP)
-    best = top_arms(leaderboard(kpi_from_moments(moments, EXP), EXP), top)
-    return decisions.digest_text(best, summary.select(*EXP, "f", "p_value", "lift_pct", "tier"), EXP)
+    summary = analysis_summary(arm_moments(observations(spark, base), EXP), EXP, "arm", decisions.top_lines(top).alias("lines"))
+    digest = decisions.digest_text(*map(F.col, ("lines", "f", "p_value", "lift_pct", "tier")))
+    return summary.select(*EXP, digest.alias("digest"))
 
 
 def scale_candidates_job(spark: SparkSession, base: str) -> DataFrame:
