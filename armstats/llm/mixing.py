@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armstats.llm.texts import coded_words, slices
-from armstats.sources.sinks import fresh_path, write_parquet
+from armstats.sources.sinks import fresh_path, remove_written, write_parquet
 
 OTHER = "(other)"
 
@@ -76,72 +76,112 @@ def fit_topics(docs: DataFrame, topics: int = 8, text_col: str = "text", width:
     return TopicModel(np.array(means.clusterCenters()))
 
 
-def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], total: float, rounds: int = 500, tolerance: float = 1e-6
-         ) -> np.ndarray:
+def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], total: float, places: Sequence[np.ndarray] | None = None,
+         rounds: int = 500, tolerance: float = 1e-6) -> np.ndarray:
     """Weights of the cells whose margins have the target shares of ``total``.
 
-    No cell gets more than its ``tokens``; where that makes the targets
-    impossible, the last dimension is met as far as its cells allow.
+    ``places`` has the category number of every cell for each dimension; by
+    default it is the cell's index in ``tokens``.  No cell gets more than its
+    ``tokens``; where that makes the targets impossible, the last dimension is
+    met as far as its cells allow.
     """
+    places = np.indices(tokens.shape) if places is None else places
     weights = tokens * (total / max(tokens.sum(), 1))
     for _ in range(rounds):
         before = weights
-        for axis, target in enumerate(targets):
-            rest = tuple(k for k in range(weights.ndim) if k != axis)
-            margin = weights.sum(axis=rest)
-            factor = np.divide(target * total, margin, out=np.ones_like(margin), where=margin > 0)
-            shape = [-1 if k == axis else 1 for k in range(weights.ndim)]
-            weights = np.minimum(weights * factor.reshape(shape), tokens)
+        for place, target in zip(places, targets):
+            margin = np.bincount(place.ravel(), weights.ravel(), len(target))
+            factor = np.divide(target * total, margin, out=np.ones(len(margin)), where=margin > 0)
+            weights = np.minimum(weights * factor[place], tokens)
         if np.abs(weights - before).sum() <= tolerance * total:
             break
     return weights
 
 
+def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], total: float, rounds: int = 500,
+               tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with ``weight``, as :func:`rake` gives it, for any number of cells and categories.
+
+    ``targets`` has (category, share) for each column of categories.  Each step
+    writes the weights and removes those of the step before.
+    """
+    spark = cells.sparkSession
+    actual = cells.agg(F.sum("tokens")).first()[0] or 0
+    weights, path = cells.withColumn("weight", F.col("tokens") * (total / max(actual, 1))), None
+    for _ in range(rounds):
+        weights = weights.withColumn("_before", F.col("weight"))
+        for key, target in targets.items():
+            margins = weights.groupBy(key).agg(F.sum("weight").alias("_margin")).join(target.toDF(key, "_share"), key)
+            factors = margins.select(key, F.when(F.col("_margin") > 0, F.col("_share") * total / F.col("_margin"))
+                                     .otherwise(1.0).alias("_factor"))
+            raked = weights.join(factors, key).withColumn("weight", F.least(F.col("weight") * F.col("_factor"), "tokens"))
+            earlier, path = path, fresh_path(spark, "weights")
+            weights = write_parquet(raked.drop("_factor"), path)
+            if earlier:
+                remove_written(spark, earlier)
+        change = weights.agg(F.sum(F.abs(F.col("weight") - F.col("_before")))).first()[0] or 0
+        weights = weights.drop("_before")
+        if change <= tolerance * total:
+            break
+    return weights
+
+
 def sampling_rates(counted: DataFrame, dimensions: Sequence[str], keep: float, temperature: float = 0.7,
-                   targets: Mapping[str, Mapping[object, float]] | None = None, min_share: float = 0.01) -> DataFrame:
+                   targets: Mapping[str, Mapping[object, float]] | None = None, in_memory: int = 200_000) -> DataFrame:
     """(one column for each dimension, rate): the probability with which to keep documents of each cell.
 
     ``counted`` has the dimensions and ``tokens``.  ``keep`` is the share of all
-    tokens to keep.  ``targets`` states the share of each category by dimension;
-    a dimension without targets gets its actual shares to the power
-    ``temperature``, which lifts small categories.  Categories with less than
-    ``min_share`` of the tokens are weighed together as "(other)", unless they
-    have a target, so the table has a bounded size.
+    tokens to keep.  ``targets`` states the share of each category by dimension,
+    where "(other)" stands for all categories that are not named; a dimension
+    without targets gets its actual shares to the power ``temperature``, which
+    lifts small categories.  Null counts as "(other)".  Up to ``in_memory``
+    cells are weighed in memory, and more as a table, with the same result.
     """
-    names = [f"d{k}" for k in range(len(dimensions))]
-    cells = counted.groupBy(*[F.col(name).cast("string").alias(key) for name, key in zip(dimensions, names)]).agg(
-        F.sum("tokens").alias("tokens"))
-    cells = write_parquet(cells, fresh_path(counted.sparkSession, "cells"))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    stated = [{str(value): share for value, share in (targets or {}).get(name, {}).items()} for name in dimensions]
-    categories = []
-    for key, wanted in zip(names, stated):
-        large = cells.groupBy(key).agg(F.sum("tokens").alias("tokens")).filter(
-            F.col(key).isNotNull() & (F.col("tokens") >= max(min_share * total, 1)))
-        categories.append(sorted({row[0] for row in large.collect()} | set(wanted) - {OTHER}) + [OTHER])
-    pooled = [F.when(F.col(key).isin(known[:-1]), F.col(key)).otherwise(OTHER).alias(key)
-              for key, known in zip(names, categories)]
-    table = np.zeros([len(known) for known in categories])
-    for *place, tokens in cells.select(*pooled, "tokens").groupBy(*names).agg(F.sum("tokens")).collect():
-        table[tuple(known.index(value) for known, value in zip(categories, place))] = tokens
-    shares = []
-    for axis, (known, wanted) in enumerate(zip(categories, stated)):
-        actual = table.sum(axis=tuple(k for k in range(table.ndim) if k != axis)) / max(total, 1)
-        share = np.array([wanted.get(value, 0.0) for value in known]) if wanted else actual ** temperature * (actual > 0)
-        shares.append(share / max(share.sum(), 1e-300))
-    rates = np.divide(rake(table, shares, keep * total), table, out=np.full_like(table, keep), where=table > 0)
-    rows = [(*[known[k] for known, k in zip(categories, place)], float(rate)) for place, rate in np.ndenumerate(rates)]
-    return counted.sparkSession.createDataFrame(rows, ", ".join(f"{key} string" for key in names) + ", rate double")
+    spark = counted.sparkSession
+    names, groups = [f"d{k}" for k in range(len(dimensions))], [f"g{k}" for k in range(len(dimensions))]
+    stated = [{str(value): float(share) for value, share in (targets or {}).get(name, {}).items()} for name in dimensions]
+    cells = counted.groupBy(*[category(F.col(name)).alias(key) for name, key in zip(dimensions, names)]).agg(
+        F.sum("tokens").cast("double").alias("tokens"))
+    cells = write_parquet(cells.select("*", *[
+        (F.when(F.col(key).isin(list(wanted)), F.col(key)).otherwise(OTHER) if wanted else F.col(key)).alias(group)
+        for key, group, wanted in zip(names, groups, stated)]), fresh_path(spark, "cells"))
+    n, total = cells.agg(F.count(F.lit(1)), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
+    rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(keep).alias("rate")
+    if n > in_memory:
+        shares = {}
+        for group, wanted in zip(groups, stated):
+            margin = cells.groupBy(group).agg(F.sum("tokens").alias("tokens"))
+            if wanted:
+                known = spark.createDataFrame([*({OTHER: 0.0} | wanted).items()], f"{group} string, share double")
+            else:
+                known = margin.select(group, F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / total, F.lit(temperature)))
+                                      .otherwise(0.0).alias("share"))
+            whole = max(known.agg(F.sum("share")).first()[0], 1e-300)
+            shares[group] = write_parquet(known.select(group, F.col("share") / whole), fresh_path(spark, "shares"))
+        return rake_table(cells, shares, keep * total).select(*names, rate)
+    table = cells.toArrow()
+    tokens, places, shares = table["tokens"].to_numpy(), [], []
+    for group, wanted in zip(groups, stated):
+        coded = pa.chunked_array(table[group].chunks, pa.string()).combine_chunks().dictionary_encode()
+        places.append(coded.indices.to_numpy())
+        actual = np.bincount(places[-1], tokens, len(coded.dictionary)) / max(total, 1)
+        share = np.array([wanted.get(value, 0.0) for value in coded.dictionary.to_pylist()]) if wanted else (
+            actual ** temperature * (actual > 0))
+        shares.append(share / max(sum(wanted.values()) if wanted else share.sum(), 1e-300))
+    weighed = table.select([*names, "tokens"]).append_column("weight", pa.array(rake(tokens, shares, keep * total, places)))
+    return F.broadcast(spark.createDataFrame(weighed).select(*names, rate))
+
+
+def category(column: Column) -> Column:
+    """The category that a value counts as."""
+    return F.coalesce(column.cast("string"), F.lit(OTHER))
 
 
 def with_rates(rows: DataFrame, rates: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
     """``rows`` with ``sampling_rate``; ``dimensions`` gives each dimension's column, in the order of the rates."""
     keys = [f"_d{k}" for k in range(len(dimensions))]
-    table = rates.toDF(*keys, "sampling_rate")
-    known = [[row[0] for row in table.select(key).distinct().collect()] for key in keys]
-    pooled = {key: F.when(column.cast("string").isin(values), column.cast("string")).otherwise(OTHER)
-              for key, column, values in zip(keys, dimensions.values(), known)}
-    return rows.withColumns(pooled).join(F.broadcast(table), keys).drop(*keys)  # as many rows as rake() weighed cells
+    keyed = rows.withColumns({key: category(column) for key, column in zip(keys, dimensions.values())})
+    return keyed.join(rates.toDF(*keys, "sampling_rate"), keys).drop(*keys)
 
 
 def sampled(rate: Column, seed: int, *keys: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from armstats.llm import quality
 from armstats.llm.language_model import mixture_weights, score_texts
-from armstats.llm.mixing import mix, rake
+from armstats.llm.mixing import mix, rake, sampling_rates
 
 
 def learned(doc_id):
@@ -117,6 +117,26 @@ def test_mixture_shifts_shares_towards_targets(spark):
     assert shares["small"] == pytest.approx(0.4, abs=0.06)
 
 
+@pytest.mark.parametrize("in_memory", [200_000, 0])
+def test_every_small_source_gets_its_own_share(spark, in_memory):
+    rows = [("hot", "en", 5000)] + [(f"small{k}", "en", 100) for k in range(100)]
+    counted = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    rates = {row.d0: row.rate for row in sampling_rates(counted, ["source", "lang"], 0.3, in_memory=in_memory).collect()}
+    hot, small = (5000 / 15000) ** 0.7, (100 / 15000) ** 0.7
+    assert len(rates) == 101
+    assert rates["hot"] * 5000 / (0.3 * 15000) == pytest.approx(hot / (hot + 100 * small), rel=1e-4)
+    assert {round(rate, 6) for source, rate in rates.items() if source != "hot"} == {round(rates["small0"], 6)}
+
+
+def test_cells_weigh_the_same_in_memory_and_as_a_table(spark):
+    rows = [(f"s{k % 7}" if k % 7 else None, f"l{k % 3}", 10 * k % 230) for k in range(21)]
+    counted = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    wanted = {"lang": {"l0": 0.5, "(other)": 0.5}}
+    one, other = [{row[:2]: row.rate for row in sampling_rates(counted, ["source", "lang"], 0.4, targets=wanted, in_memory=n).collect()}
+                  for n in (100, 0)]
+    assert len(one) == 21 and one == pytest.approx(other, rel=1e-6)
+
+
 def test_mixture_of_odd_rows(docs, no_docs):
     found = mix(docs.withColumn("topic", F.lit("old")), topics=3)
     assert found.count() == docs.count()
