@@ -58,11 +58,16 @@ def good_documents(labels: DataFrame) -> DataFrame:
     return labels.filter("quality = 1 and toxic = 0").select("doc_id")
 
 
+def toxic_words(docs: DataFrame, labels: DataFrame) -> frozenset[bytes]:
+    """Words that mark documents labelled as toxic."""
+    return quality.unwanted_words(docs, *[labels.filter(F.col("toxic") == k).select("doc_id") for k in (1, 0)])
+
+
 def quality_selection(spark: SparkSession, base: str) -> DataFrame:
-    """Importance weight of every document and whether it is kept, with documents labelled as good for the target."""
-    docs = read_table(spark, base, "documents")
-    model = quality.fit(docs, good_documents(read_table(spark, base, "labels")))
-    return quality.resample(docs, model)[0]
+    """Importance weight of every document and whether it is kept: those like the ones labelled as good, without toxic words."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    model = quality.fit(docs, good_documents(labels))
+    return quality.resample(docs, model, unwanted=toxic_words(docs, labels))[0]
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

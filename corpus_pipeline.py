@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from armstats.llm import quality
-from armstats.llm.jobs import good_documents
+from armstats.llm.jobs import good_documents, toxic_words
 from armstats.llm.mixing import mix
 from armstats.llm.packing import pack
 from armstats.llm.simhash_dedup import without_near_duplicates
@@ -14,9 +14,10 @@ from armstats.sources.tables import read_table
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble those labelled as good."""
-    model = quality.fit(docs, good_documents(read_table(spark, sf_dir, "labels")))
-    return docs.filter(quality.resample(docs, model)[1])
+    """Keep the documents that resemble those labelled as good and have no toxic words."""
+    labels = read_table(spark, sf_dir, "labels")
+    model = quality.fit(docs, good_documents(labels))
+    return docs.filter(quality.resample(docs, model, unwanted=toxic_words(docs, labels))[1])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armstats.llm import quality
+from armstats.llm.jobs import good_documents, toxic_words
 from armstats.llm.language_model import mixture_weights, score_texts
 from armstats.llm.mixing import mix, rake, sampling_rates
 
@@ -81,6 +82,20 @@ def test_importance_resampling_tells_junk_from_text(spark):
     assert fixed.filter("kept").count() == 17
 
 
+def test_few_toxic_words_reject_a_good_text(spark):
+    # Texts and labels are made up for the test; every fourth text has one insult among 200 harmless words.
+    rng = np.random.default_rng(6)
+    words = ["the", "house", "stands", "near", "water", "and", "trees", "grow"]
+    rows = [(k, " ".join([*rng.choice(words, 200), *(["Idiot!"] if k % 4 == 0 else []), f"name{k}"])) for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.filter("doc_id < 400").selectExpr("doc_id", "1 as quality", "int(doc_id % 4 = 0) as toxic")
+    unwanted = toxic_words(docs, labels)
+    assert unwanted == {b"idiot"}
+    result, condition = quality.resample(docs, quality.fit(docs, good_documents(labels)), k=600, unwanted=unwanted)
+    kept = {row.doc_id for row in result.filter("kept").collect()}
+    assert kept == {k for k in range(800) if k % 4} == {row.doc_id for row in docs.filter(condition).collect()}
+
+
 def test_gumbel_top_k_draws_in_proportion_to_weights(spark):
     rows = spark.range(40_000).select(F.col("id"), quality.gumbel(3, "id").alias("noise")).withColumn("pair", F.floor(F.col("id") / 2))
     heavy = rows.groupBy("pair").agg(F.max_by(F.col("id") % 2, F.col("noise") + (F.col("id") % 2) * math.log(3)).alias("won"))
