@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,19 +47,36 @@ def hilbert_index(axes: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(rows: DataFrame, name: str) -> Column:
-    """An order-preserving number: text counts by its first six bytes, null as lowest."""
-    kind = rows.schema[name].dataType
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        head = F.hex(F.substring(F.col(name).cast("binary"), 1, 6))
-        number = F.conv(F.rpad(head, 12, "0"), 16, 10)
-    elif isinstance(kind, T.DateType):
-        number = F.unix_date(name)
-    else:
-        number = F.col(name)
+def _is_text(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, (T.StringType, T.BinaryType))
+
+
+def _sortable(rows: DataFrame, name: str) -> Column:
+    """An order-preserving number, or all bytes of a text; null is lowest."""
+    if _is_text(rows, name):
+        return F.coalesce(F.concat(F.lit(b"\1"), F.col(name).cast("binary")), F.lit(b""))
+    number = F.unix_date(name) if isinstance(rows.schema[name].dataType, T.DateType) else F.col(name)
     return F.coalesce(number.cast("double"), F.lit(float("-inf")))
 
 
+def _text_bounds(values: DataFrame, steps: int) -> np.ndarray:
+    """The texts in column ``value`` that end a step, when every step has a like share of the rows.
+
+    A text that fills several steps is repeated, so that few texts spread over all steps.  Distinct texts are ranked and weighted by their rows, so a frequent one is a single row.
+    """
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    ordered, _ = in_order(counts, [F.col("value")], "at")
+    ordered = ordered.withColumn("run", F.shiftright("at", 12))
+    sizes = ordered.groupBy("run").agg(F.sum("n").alias("size"))
+    starts = sizes.select("run", (F.sum("size").over(Window.orderBy("run")) - F.col("size")).alias("start"))
+    total = ordered.agg(F.sum("n")).first()[0] or 1
+    summed = ordered.join(starts, "run").withColumn(
+        "after", F.col("start") + F.sum("n").over(Window.partitionBy("run").orderBy("at")))
+    last, before = [F.floor(rank * steps / total) for rank in (F.col("after"), F.col("after") - F.col("n"))]
+    ends = summed.select("value", (F.least(last, F.lit(steps - 1)) - before).alias("filled")).filter("filled > 0").collect()
+    return np.array(sorted(bytes(row["value"]) for row in ends for _ in range(row["filled"])), dtype=object)
+
+
 def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, tie_break: Sequence[str],
                    bits: int = 8) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0 within the shard).
@@ -73,17 +90,20 @@ def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, tie_
     if not dimensions or bits * len(dimensions) > 63:
         raise ValueError("between one dimension and 63 bits in all are possible")
     steps = 1 << bits
-    numbers = [_as_number(rows, name) for name in dimensions]
+    values = [_sortable(rows, name) for name in dimensions]
     shares = [k / steps for k in range(1, steps)]
-    found = rows.select(*[F.percentile_approx(n, F.lit(shares), 20 * steps) for n in numbers]).first()
-    bounds = [np.unique(cut or []) for cut in found]  # at most 2**bits - 1 numbers for each dimension
+    numbers = [F.percentile_approx(value, F.lit(shares), 20 * steps)
+               for name, value in zip(dimensions, values) if not _is_text(rows, name)]
+    found = iter(rows.agg(*numbers).first() if numbers else ())
+    bounds = [_text_bounds(rows.select(value.alias("value")), steps) if _is_text(rows, name) else np.unique(next(found) or [])
+              for name, value in zip(dimensions, values)]  # at most 2**bits - 1 for each dimension
 
     @F.pandas_udf("long")
     def curve(*columns: pd.Series) -> pd.Series:
         cells = [np.searchsorted(cut, column.to_numpy(), side="left") for cut, column in zip(bounds, columns)]
         return pd.Series(hilbert_index(np.stack(cells), bits))
 
-    keyed = rows.withColumn("_curve", curve(*numbers))
+    keyed = rows.withColumn("_curve", curve(*values))
     placed, n = in_order(keyed, [F.col("_curve"), *map(F.col, tie_break)], "_position")
     size, longer = divmod(n, shards)  # the first ``longer`` shards hold one row more
     position, split = F.col("_position"), longer * (size + 1)

@@ -47,6 +47,14 @@ def test_shards_are_even_gapless_and_prunable(spark, scratch):
     assert written.count() == 3000
 
 
+def test_filters_on_texts_with_a_shared_start_skip_shards(spark):
+    rows = spark.range(3200).select("id", F.format_string("https://site%02d.example/", F.col("id") % 16).alias("source"),
+                                    (F.col("id") * 7919 % 1000).alias("size"))
+    ranges = hilbert_shards(rows, ["source", "size"], 24, ["id"]).groupBy("shard").agg(
+        F.min("source").alias("low"), F.max("source").alias("high"))
+    assert ranges.filter("low <= 'https://site05.example/' and high >= 'https://site05.example/'").count() <= 12
+
+
 def test_shards_of_few_equal_and_no_rows(docs, no_docs):
     few = hilbert_shards(docs.limit(5).unionByName(docs.limit(5)), ["lang", "source", "id"], 24, ["doc_id"])
     assert sorted((row.shard, row.slot) for row in few.collect()) == [(k, 0) for k in range(10)]
