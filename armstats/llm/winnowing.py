@@ -32,7 +32,7 @@ def _smallest(hashes: Column, width: int, then: Callable[[Column], Column], reac
     step = min(reach, width - reach)
     if not step:
         return then(hashes)
-    wider = F.transform(hashes, lambda own, i: F.least(own, F.get(hashes, i + step)))
+    wider = F.zip_with(hashes, F.slice(hashes, F.lit(step + 1), F.size(hashes)), lambda own, later: F.least(own, later))
     return _bind(wider, lambda found: _smallest(found, width, then, reach + step))
 
 
@@ -42,9 +42,9 @@ def winnow(text: Column, gram: int = 16, window: int = 16) -> Column:
     The upper half of a mark is its hash (:func:`hashes`), the lower half tells
     its position (:func:`positions`).  A text shorter than ``gram`` bytes has one
     run, the whole text; one with fewer runs than ``window`` has one window.
-    Null counts as an empty text.
+    Null counts as an empty text; ``text`` may be binary too.
     """
-    data = F.coalesce(text, F.lit("")).cast("binary")
+    data = F.coalesce(text.cast("binary"), F.lit(b""))
 
     def marks(data: Column) -> Column:
         runs = F.greatest(F.octet_length(data) - (gram - 1), F.lit(1))
@@ -76,6 +76,38 @@ def hashes(marks: Column) -> Column:
     return F.transform(marks, lambda mark: F.shiftright(mark, 32).cast("int"))
 
 
+def winnow_joined(left: Column, left_marks: Column, right: Column, right_marks: Column,
+                  gram: int = 16, window: int = 16) -> Column:
+    """The marks of ``left`` followed by ``right``, from the marks of two texts that start with them.
+
+    These are the marks that :func:`winnow` gives, but only the windows across
+    the seam are hashed.
+    """
+    reach = gram + window - 1  # bytes of a window
+
+    def start(marks: Column, size: Column) -> Column:
+        """Marks of the windows that lie within the first ``size`` bytes.
+
+        A mark follows another when it enters the window with a smaller hash, or
+        else when the other leaves it.
+        """
+        def first_window(mark: Column, before: Column) -> Column:
+            entered, left = (LAST - one.bitwiseAND(LAST) for one in (mark, before))
+            return F.when(before.isNull(), 0).when(mark < before, entered - (window - 1)).otherwise(left + 1)
+
+        return _bind(marks, lambda marks: F.filter(
+            marks, lambda mark, i: first_window(mark, F.get(marks, i - 1)) + reach <= size))
+
+    def moved(marks: Column, distance: Column) -> Column:
+        return F.transform(marks, lambda mark: mark - distance)
+
+    left, right = (F.coalesce(side.cast("binary"), F.lit(b"")) for side in (left, right))
+    size, cut = F.octet_length(left), F.greatest(F.octet_length(left) - reach, F.lit(0))
+    seam = F.concat(F.substring(left, cut + 1, F.lit(reach)), F.substring(right, F.lit(1), F.lit(reach)))
+    return F.array_distinct(F.concat(start(left_marks, size), moved(winnow(seam, gram, window), cut),
+                                     moved(start(right_marks, F.octet_length(right)), size)))
+
+
 def likeness(left: Column, right: Column) -> Column:
     """Share of the distinct hashes of two arrays of marks that both have: 0 for none, 1 for all."""
     def shared(sides: Column) -> Column:

@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from armstats.llm.ordering import overlapping_slices
-from armstats.llm.winnowing import PIECE, digest, hashes, likeness, positions, winnow
+from armstats.llm.winnowing import PIECE, digest, hashes, likeness, positions, winnow, winnow_joined
 
 
 def plain_marks(text, gram, window):
@@ -44,6 +44,18 @@ def test_shared_passages_share_a_mark(spark):
     assert all(first & {h for _, h in other} for other in found)
 
 
+def test_joined_starts_have_the_marks_of_the_joined_text(spark, texts):
+    rng = random.Random(4)
+    odd = [text or "" for text in texts] + ["a" * 90, "ab" * 40, "é" * 40, "0123456789" * 5, "x", "yz" * 9]
+    pairs = [(a, b, a[:rng.randrange(len(a) + 1)], b[:rng.randrange(len(b) + 1)]) for a, b in (rng.choices(odd, k=2) for _ in range(500))]
+    pairs += [("one text", "another", "", ""), ("a" * 60, "", "a" * 31, ""), ("", "b" * 60, "", "b" * 31)]
+    table = spark.createDataFrame(pairs, "a string, b string, left string, right string")
+    for gram, window in ((16, 16), (4, 7)):
+        made = winnow_joined(F.col("left"), winnow(F.col("a"), gram, window), F.col("right"), winnow(F.col("b"), gram, window), gram, window)
+        wrong = table.filter(made != winnow(F.concat("left", "right"), gram, window))
+        assert wrong.collect() == []
+
+
 def test_likeness_and_digest(spark):
     pairs = spark.createDataFrame([("same words here", "same words here"), (None, ""), ("", "something else entirely"),
                                    ("a" * 100, "a" * 300), ("0123456789" * 9, "qwertzuiop" * 9)], "a string, b string")
