@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armstats.llm import quality
+from armstats.llm.divergence import Profiles
 from armstats.llm.language_model import score_texts
 from armstats.llm.mixing import mix
 from armstats.llm.packing import place_pieces, tokenized_pieces
 from armstats.llm.sharding import hilbert_shards
 from armstats.llm.simhash_dedup import near_duplicates
 from armstats.llm.texts import default_vocabulary
+from armstats.llm.vector_codes import VectorCodes
 from armstats.llm.vector_dedup import near_duplicate_vectors
 from armstats.llm.vector_search import nearest
 from armstats.llm.web_archives import read_archives, write_archives
-from armstats.sources.sinks import fresh_path
+from armstats.sources.sinks import fresh_path, write_parquet
 from armstats.sources.tables import read_table
 
 
@@ -91,3 +93,20 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Links and group of near-duplicates of every vector."""
     return near_duplicate_vectors(read_table(spark, base, "embeddings"), threshold=0.9)
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """A code of four bytes for every vector, its error, and the summed error of its label."""
+    model = VectorCodes(read_table(spark, base, "embeddings"), columns=("label",))
+    found = write_parquet(model.codes(), fresh_path(spark, "codes"))
+    totals = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(model.digest()).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the word use of each source differs from the others of its language, and by which words."""
+    profiles = Profiles(read_table(spark, base, "documents"), "lang", "source")
+    parts = [found.select(F.col("field").alias("lang"), F.col("name").alias("source"), F.lit(part).alias("part"), "item", "value", "rank")
+             for part, found in (("pair", profiles.divergences()), ("term", profiles.distinctive_terms()))]
+    return parts[0].unionByName(parts[1])
