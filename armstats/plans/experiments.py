@@ -162,7 +162,7 @@ def cumulative_weekly_anova_job(spark: SparkSession, base: str) -> DataFrame:
     """
     obs = observations(spark, base).filter(F.col("week").isNotNull())
     weekly = arm_moments(obs, [*EXP, "week"])
-    grid = weekly.groupBy(*EXP).agg(F.max("week").alias("_last")).select(
+    grid = weekly.groupBy(*EXP).agg(F.max("week").alias("_last")).filter("_last >= 1").select(
         *EXP, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_last"))).alias("through_week")
     )
     cum_parts = grid.join(weekly, EXP).filter(F.col("week") <= F.col("through_week")).drop("week")

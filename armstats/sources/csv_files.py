@@ -1,20 +1,18 @@
 """CSV upload files: declared-schema reading with a quarantine for bad lines.
 
-Every field is read as text under a declared header (no inference), so a value
-that does not fit never fails the job: lines with the wrong number of fields
-come out of Spark's corrupt-record column with their raw text, and lines whose
-typed fields do not parse are set aside with the line re-serialised as CSV.
+Nothing is inferred, and a value that does not fit never fails the job.  A line
+with the wrong number of fields, or with a typed field that does not parse, is
+set aside with its original text.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from armstats.sources.cleaning import strip_ws
 from armstats.sources.tables import CAMPAIGN_ROWS_SCHEMA
 
 CORRUPT = "_corrupt_line"
@@ -22,66 +20,60 @@ CORRUPT = "_corrupt_line"
 # empty string and only an empty unquoted field is null.
 NULL_MARKER = "\u0000"
 
-QUARANTINE_SCHEMA = "source_file string, raw_line string, reason string"
+_FORMAT = {
+    "escape": '"',  # a quote within a quoted field is doubled
+    "columnNameOfCorruptRecord": CORRUPT,
+    "nullValue": NULL_MARKER,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV files with a header as all-text columns plus the raw text of
-    lines whose field count is wrong, and the file each line came from."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns] + [T.StructField(CORRUPT, T.StringType())])
+def _read(spark: SparkSession, path: str, fields: Sequence[T.StructField], multi_line: bool) -> DataFrame:
+    """Columns ``fields``, the original text of lines that do not fit them, and the file each line came from."""
+    # Always true.  A line is only checked for the columns that a query uses, and this uses all of them.
+    checked = F.xxhash64(*[field.name for field in fields]).bitwiseAND(F.lit(0)) == 0
     return (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("escape", '"')  # a quote within a quoted field is doubled
-        .option("columnPruning", False)  # else lines are only checked when all columns are read
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("nullValue", NULL_MARKER)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .schema(schema)
+        spark.read.options(header=True, multiLine=multi_line, mode="PERMISSIVE", encoding="UTF-8", **_FORMAT)
+        .option("columnPruning", False)
+        .schema(T.StructType([*fields, T.StructField(CORRUPT, T.StringType())]))
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
+        .filter(checked)
     )
 
 
-def typed_load(text: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Cast text columns to ``schema``; return (rows, quarantine).
+def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Read CSV files with a header as all-text columns plus the original text of
+    lines whose field count is wrong, and the file each line came from.
 
-    A non-empty text that does not cast sends the line to the quarantine;
-    string columns pass through unchanged.
+    Quoted fields may hold line breaks.  If none do, ``multi_line=False`` lets
+    several tasks share a large file.
     """
-    casts = {}
-    failures = []
-    for field in schema.fields:
-        src = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            casts[field.name] = src
-            continue
-        if isinstance(field.dataType, T.TimestampType):
-            value = strip_ws(src).try_cast("timestamp")
-        else:
-            value = F.when(strip_ws(src).rlike(r"^[+-]?[0-9]+$"), strip_ws(src).try_cast(field.dataType))
-        casts[field.name] = value
-        failures.append(src.isNotNull() & (strip_ws(src) != "") & value.isNull())
-    bad_type = reduce(lambda a, b: a | b, failures) if failures else F.lit(False)
-    malformed = F.col(CORRUPT).isNotNull()
-    staged = text.select(
-        *[casts[f.name].alias(f.name) for f in schema.fields],
-        F.col(CORRUPT), F.col("_file"),
-        F.when(malformed, F.lit("field_count")).when(bad_type, F.lit("bad_value")).alias("_reason"),
-        F.to_csv(F.struct(*[F.col(f.name) for f in schema.fields])).alias("_line"),
-    )
-    rows = staged.filter(F.col("_reason").isNull()).select(*[f.name for f in schema.fields])
-    quarantine = staged.filter(F.col("_reason").isNotNull()).select(
-        F.col("_file").alias("source_file"),
-        F.coalesce(F.col(CORRUPT), F.col("_line")).alias("raw_line"),
-        F.col("_reason").alias("reason"),
-    )
+    return _read(spark, path, [T.StructField(c, T.StringType()) for c in columns], multi_line)
+
+
+def load_campaign_csv(spark: SparkSession, path: str, files: Sequence[str] | None = None,
+                      multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Raw observation rows from weekly upload CSV files, and the quarantine.
+
+    ``files`` names the files of ``path`` to read, as :func:`upload_files` lists
+    them; others are not opened.  For ``multi_line`` see :func:`read_text_csv`.
+    """
+    fields = CAMPAIGN_ROWS_SCHEMA.fields
+    lines = _read(spark, path, fields, multi_line)
+    if files is not None:
+        lines = lines.filter(F.col("_file").isin(list(files)))
+    rows = lines.filter(F.col(CORRUPT).isNull()).select(*[f.name for f in fields])
+    texts = ", ".join(f"{f.name} string" for f in fields) + f", {CORRUPT} string"
+    as_texts = F.from_csv(F.col(CORRUPT), texts, {"mode": "PERMISSIVE", **_FORMAT})
+    quarantine = lines.filter(F.col(CORRUPT).isNotNull()).select(
+        F.col("_file").alias("source_file"), F.col(CORRUPT).alias("raw_line"),
+        F.when(as_texts[CORRUPT].isNull(), "bad_value").otherwise("field_count").alias("reason"))
     return rows, quarantine
 
 
-def load_campaign_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Raw observation rows from weekly upload CSV files, and the quarantine."""
-    text = read_text_csv(spark, path, [f.name for f in CAMPAIGN_ROWS_SCHEMA.fields])
-    return typed_load(text, CAMPAIGN_ROWS_SCHEMA)
+def upload_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file, changed_at, n_bytes) of every file in ``path``; their contents are not read."""
+    return spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("modificationTime").alias("changed_at"), F.col("length").alias("n_bytes"))

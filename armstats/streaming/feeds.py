@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from armstats.operators.moments import arm_kpi, arm_moments
 from armstats.operators.summary import analysis_summary, with_catalog
 from armstats.plans.quality import flag_late
-from armstats.sources.cleaning import CLEAN_COLUMNS, clean_rows
+from armstats.sources.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_rows
 from armstats.sources.tables import CAMPAIGN_ROWS_SCHEMA
 
 RESULT_COLUMNS = ["experiment_id", "n_rows", "n_arms", "f", "p_value", "winner", "runner_up", "lift_pct", "tier", "action"]
@@ -40,7 +41,12 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that :func:`ingest_clean` writes."""
-    return spark.read.parquet(out_dir).select(*CLEAN_COLUMNS)
+    return _stored(spark, out_dir).select(*CLEAN_COLUMNS)
+
+
+def _stored(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Stored clean rows; the schema is declared, since there are no files before the first clean row."""
+    return spark.read.schema(f"{CLEAN_SCHEMA}, load_date date, batch bigint").parquet(out_dir)
 
 
 def ingest_clean(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -49,7 +55,8 @@ def ingest_clean(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
 
     Exact repeats (equal in every column) are kept once.  Copies of a row share
     its loaded_at, so a batch is compared with the stored rows of its own load
-    dates only.  Each batch has its own folder, which a replay replaces.
+    dates only.  Each batch has its own folder, which a replay replaces.  A load
+    date is written by one task, or by several if it is large.
     """
     def store(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
@@ -58,10 +65,10 @@ def ingest_clean(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
         try:
             fresh = rows
             if epoch:
-                stored = session.read.parquet(out_dir).filter(F.col("batch") != epoch)
+                stored = _stored(session, out_dir).filter(F.col("batch") != epoch)
                 same_days = stored.join(rows.select("load_date").distinct(), "load_date", "left_semi")
                 fresh = rows.subtract(same_days.select(*rows.columns))
-            fresh.write.mode("overwrite").partitionBy("load_date").parquet(f"{out_dir}/batch={epoch}")
+            fresh.hint("rebalance", "load_date").write.mode("overwrite").partitionBy("load_date").parquet(f"{out_dir}/batch={epoch}")
         finally:
             rows.unpersist()
 
@@ -84,10 +91,7 @@ def _overwrite(path: str):
 def arm_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                    files_per_batch: int | None = None, until_done: bool = True) -> StreamingQuery:
     """Keep mean and count per experiment and arm current in a Parquet table."""
-    clean = clean_rows(feed(spark, source_dir, files_per_batch))
-    kpi = clean.groupBy("experiment_id", "arm").agg(F.avg("x").alias("mean"), F.count("x").alias("n")).select(
-        "experiment_id", "arm", F.when(~F.isnan("mean"), F.col("mean")).alias("mean"), "n"
-    )
+    kpi = arm_kpi(clean_rows(feed(spark, source_dir, files_per_batch)), ["experiment_id"])
     query = (
         kpi.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
@@ -106,10 +110,7 @@ def results_stream(spark: SparkSession, source_dir: str, experiments: DataFrame,
     The stream keeps per-arm moments (count, mean, sum of squared deviations)
     as state; each batch recomputes the small results table from them.
     """
-    clean = clean_rows(feed(spark, source_dir, files_per_batch))
-    moments = clean.groupBy("experiment_id", "arm").agg(
-        F.count("x").alias("n"), F.avg("x").alias("mean"), (F.var_pop("x") * F.count("x")).alias("m2")
-    )
+    moments = arm_moments(clean_rows(feed(spark, source_dir, files_per_batch)), ["experiment_id"])
     catalog = experiments.select("experiment_id")
 
     def publish(batch: DataFrame, _epoch: int) -> None:
