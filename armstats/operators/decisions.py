@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from armstats.functions.formatting import MISSING, fixed, integer, scientific
+from armstats.functions.formatting import MISSING, fixed, label, scientific
 
 # Significance level of the omnibus test that gates scaling and post-hoc tests.
 GATE_LEVEL = 0.05
@@ -57,16 +57,16 @@ def report_text(title: Column, n_rows: Column, f: Column, p_value: Column, winne
     header = F.concat(F.lit("EXECUTIVE REPORT: "), title)
     no_data = F.concat_ws("\n", header, F.lit("No data remain after cleaning and filtering."), F.lit(""))
     lead = F.concat(
-        F.lit("Winner: promotion "), integer(winner), F.lit(" has the highest mean sales ("),
+        F.lit("Winner: promotion "), label(winner), F.lit(" has the highest mean sales ("),
         fixed(winner_mean, 2), F.lit(")."),
     )
     second = (
         F.when(runner_up.isNull(), F.lit("Runner-up: none; there is no second promotion to compare."))
         .when(lift.isNull(), F.concat(
-            F.lit("Runner-up: promotion "), integer(runner_up), F.lit(" (mean "), fixed(runner_up_mean, 2),
+            F.lit("Runner-up: promotion "), label(runner_up), F.lit(" (mean "), fixed(runner_up_mean, 2),
             F.lit("); lift over the runner-up is undefined.")))
         .otherwise(F.concat(
-            F.lit("Runner-up: promotion "), integer(runner_up), F.lit(" (mean "), fixed(runner_up_mean, 2),
+            F.lit("Runner-up: promotion "), label(runner_up), F.lit(" (mean "), fixed(runner_up_mean, 2),
             F.lit("); the winner leads it by "), fixed(lift, 2), F.lit("%.")))
     )
     test = F.when(
@@ -86,7 +86,7 @@ def top_lines(top: int, arm: str = "arm") -> Column:
     """Aggregate over ranked arms (rank, ``arm``, shown_mean, n): a line for each of
     the ``top`` best, in rank order."""
     line = F.concat(
-        F.col("rank").cast("string"), F.lit(". promotion "), integer(F.col(arm)),
+        F.col("rank").cast("string"), F.lit(". promotion "), label(F.col(arm)),
         F.lit(": mean "), fixed(F.col("shown_mean"), 2), F.lit(", n "), F.col("n").cast("string"),
     )
     listed = F.collect_list(F.when(F.col("rank") <= top, F.struct(F.col("rank").alias("r"), line.alias("t"))))

@@ -54,6 +54,12 @@ def parse_arm(raw: Column) -> Column:
     return F.when(~_is_missing(t) & t.rlike(ARM_PATTERN), t.try_cast("bigint"))
 
 
+def parse_label(raw: Column) -> Column:
+    """Arm as a text label, or null when the text is missing; case and inner spaces count."""
+    t = strip_ws(raw)
+    return F.when(~_is_missing(t), t)
+
+
 def parse_metric(raw: Column) -> Column:
     """Double metric from its text, or null when the text is not a number by the rule."""
     t = strip_ws(raw)
