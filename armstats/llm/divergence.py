@@ -87,7 +87,7 @@ class Profiles:
         counts = write_parquet(count_terms(docs), fresh_path(spark, "terms"))
         kept = counts.groupBy("field", "term").agg(F.sum("uses").alias("field_uses"), F.sum("documents").alias("documents"))
         kept = write_parquet(kept.filter(F.col("documents") >= min_documents).drop("documents"), fresh_path(spark, "terms"))
-        used = counts.drop("documents").join(kept, ["field", "term"])
+        used = write_parquet(counts.drop("documents").join(kept, ["field", "term"]), fresh_path(spark, "terms"))
         fields = kept.groupBy("field").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("field_uses").alias("field_total"))
         totals = used.groupBy("field", "name").agg(F.sum("uses").alias("total"))
         groups = docs.select("field", "name").distinct().join(totals, ["field", "name"], "left").join(fields, "field", "left")
