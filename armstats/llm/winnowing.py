@@ -118,5 +118,5 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def digest(marks: Column) -> Column:
-    """A short text that is equal for equal marks."""
-    return F.md5(F.array_join(marks.cast("array<string>"), ","))
+    """32 hex digits that are equal for equal marks."""
+    return F.lower(F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), marks)), 16, "0") for seed in (1, 2)]))
