@@ -64,6 +64,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._parts: dict[str, list[int]] = {}
+        self._last: dict[str, bool] = {}
 
     def _part(self, part: str) -> list[int]:
         found = self._parts.get(part)
@@ -76,12 +77,19 @@ class WordTokenizer:
             found = self._parts[part] = [token.id for piece in pieces for token in tokenize(piece)]
         return found
 
+    def _ends_as_letter(self, letter: str) -> bool:
+        """False for letters such as \u0130 that normalising turns into a letter and a mark, which goes with the punctuation after it."""
+        found = self._last.get(letter)
+        if found is None:
+            found = self._last[letter] = self._tokenizer.normalizer.normalize_str(letter)[-1:].isalpha()
+        return found
+
     def _encoded(self, distinct: pa.Array) -> Iterator[list[int]]:
         for word in distinct.to_pylist():
             if len(self._parts) > self.MAX_PARTS:
                 self._parts.clear()
             letters = word.rstrip(".,;:!?")
-            if letters.isalpha() and len(letters) < len(word):
+            if letters.isalpha() and len(letters) < len(word) and self._ends_as_letter(letters[-1]):
                 yield self._part(letters) + self._part(word[len(letters):])
             else:
                 yield self._part(word)

@@ -4,11 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from armstats.llm.packing import pack, plan_sequences
 from armstats.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from armstats.llm.texts import WordTokenizer, default_vocabulary
 from armstats.llm.token_counts import count_tree, edit_text, total_tokens
 from armstats.llm.web_archives import read_archives, write_archives
 
@@ -30,6 +32,13 @@ def test_hilbert_curve_visits_neighbours(dimensions, bits):
     assert (np.abs(np.diff(cells[:, np.argsort(index)])).sum(axis=0) == 1).all()
 
 
+def test_word_ids_equal_the_tokenizer(tokenizer):
+    letters = ["İ", "é", "e\u0301", "\u0958", "ß", "Ω", "ﬁ", "a", "Z", "中", "İİ", "1", "ǅ"]
+    odd = [f"{a}{b}{c}" for a in letters for b in ("", *letters[:5]) for c in (".", "!?", ",;", "'", ".x", "")] + ["SERGİSİ.", None]
+    found = WordTokenizer(default_vocabulary()).encode(pa.array(odd))
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in odd]
+
+
 def test_shards_are_even_gapless_and_prunable(spark, scratch):
     rows = spark.range(3000).select(
         "id", F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 17)).alias("source"),
