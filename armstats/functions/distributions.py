@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 _ERF = "org.apache.commons.math3.special.Erf"
 
 
@@ -44,6 +45,12 @@ def f_upper_tail(f: Column, df1: Column, df2: Column) -> Column:
     )
 
 
+def chi2_upper_tail(x: Column, df: Column) -> Column:
+    """P(chi-squared(df) > x), null when undefined."""
+    usable = x.isNotNull() & ~F.isnan(x) & (df > 0)
+    return F.when(usable, _call(_GAMMA, "regularizedGammaQ", _dbl(df) / 2.0, _dbl(x) / 2.0))
+
+
 def erfc(x: Column) -> Column:
     return _call(_ERF, "erfc", x)
 
