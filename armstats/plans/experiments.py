@@ -25,6 +25,7 @@ from armstats.operators.regression import ols_one_factor
 from armstats.operators.summary import analysis_summary, ranked_moments, report_column, with_catalog
 from armstats.sources import tables
 from armstats.sources.cleaning import clean_rows, strip_ws
+from armstats.sources.sinks import fresh_path, write_parquet
 
 EXP = ["experiment_id"]
 SEGMENTS = ["Small", "Medium", "Large"]
@@ -35,6 +36,11 @@ def observations(spark: SparkSession, base: str) -> DataFrame:
     return clean_rows(tables.campaign_rows(spark, base))
 
 
+def stored_observations(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """``columns`` of the clean observations, cleaned and written once for a job that reads them several times."""
+    return write_parquet(observations(spark, base).select(*columns), fresh_path(spark, "observations"))
+
+
 def canonical_segment(raw: F.Column) -> F.Column:
     """Small, Medium or Large from free-typed market size text, else null."""
     t = F.lower(strip_ws(raw))
@@ -66,7 +72,7 @@ def headline_metrics_job(spark: SparkSession, base: str) -> DataFrame:
 
 def describe_metric_job(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per experiment."""
-    return describe(observations(spark, base), EXP, "x")
+    return describe(stored_observations(spark, base, *EXP, "x"), EXP, "x")
 
 
 def leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
@@ -161,7 +167,7 @@ def cumulative_weekly_anova_job(spark: SparkSession, base: str) -> DataFrame:
     cumulative question merges those small moments instead of rereading rows.
     """
     obs = observations(spark, base).filter(F.col("week").isNotNull())
-    weekly = arm_moments(obs, [*EXP, "week"])
+    weekly = write_parquet(arm_moments(obs, [*EXP, "week"]), fresh_path(spark, "weekly"))
     grid = weekly.groupBy(*EXP).agg(F.max("week").alias("_last")).filter("_last >= 1").select(
         *EXP, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_last"))).alias("through_week")
     )
@@ -183,7 +189,7 @@ def shapiro_wilk_job(spark: SparkSession, base: str) -> DataFrame:
 
 def levene_job(spark: SparkSession, base: str) -> DataFrame:
     """Brown-Forsythe test of equal variances per experiment."""
-    return levene(observations(spark, base), EXP).drop("k")
+    return levene(stored_observations(spark, base, *EXP, "arm", "x"), EXP).drop("k")
 
 
 def welch_anova_job(spark: SparkSession, base: str) -> DataFrame:
@@ -200,7 +206,7 @@ def arm_power_job(spark: SparkSession, base: str, alpha: float = 0.05, power: fl
 
 def assumption_checks_job(spark: SparkSession, base: str) -> DataFrame:
     """Whether normality and equal variance hold per experiment (reported only)."""
-    obs = observations(spark, base)
+    obs = stored_observations(spark, base, *EXP, "arm", "x")
     sw = shapiro_wilk(obs, EXP).groupBy(*EXP).agg(
         F.count(F.lit(1)).alias("n_arms"),
         F.sum(F.when(F.col("is_normal") == F.lit(False), 1).otherwise(0)).cast("bigint").alias("n_not_normal"),
@@ -258,8 +264,8 @@ def box_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 def box_outliers_job(spark: SparkSession, base: str) -> DataFrame:
     """Observations beyond the box-plot fences of their arm."""
-    rows = box_outlier_rows(observations(spark, base), [*EXP, "arm"], "x")
-    return rows.select("experiment_id", "arm", "location_id", "week", "x", "loaded_at", "source_file", "line_no")
+    shown = ["experiment_id", "arm", "location_id", "week", "x", "loaded_at", "source_file", "line_no"]
+    return box_outlier_rows(stored_observations(spark, base, *shown), [*EXP, "arm"], "x").select(*shown)
 
 
 def approx_describe_metric_job(spark: SparkSession, base: str) -> DataFrame:
@@ -269,7 +275,7 @@ def approx_describe_metric_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_box_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Box plot numbers from sketched quartiles, consistent with those quartiles."""
-    return box_summary(observations(spark, base), [*EXP, "arm"], "x", approximate=True)
+    return box_summary(stored_observations(spark, base, *EXP, "arm", "x"), [*EXP, "arm"], "x", approximate=True)
 
 
 def approx_distinct_stores_job(spark: SparkSession, base: str) -> DataFrame:

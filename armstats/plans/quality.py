@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from armstats.plans.experiments import EXP, observations
 from armstats.sources import tables
 from armstats.sources.cleaning import strip_ws
+from armstats.sources.sinks import fresh_path, write_parquet
 from armstats.sources.tables import RAW_COLUMNS
 
 # Observations arriving this many days after their week ended count as late.
@@ -124,7 +125,8 @@ def market_size_mismatch_job(spark: SparkSession, base: str) -> DataFrame:
 
 def experiment_coverage_job(spark: SparkSession, base: str) -> DataFrame:
     """Planned store-weeks against store-weeks that reported a clean value."""
-    obs = observations(spark, base)
+    obs = observations(spark, base).select(*EXP, "location_id", "week").distinct()
+    obs = write_parquet(obs, fresh_path(spark, "store-weeks"))
     plan = tables.experiments(spark, base).select("experiment_id", "n_weeks")
     stores = obs.filter(F.col("location_id").isNotNull()).select(*EXP, "location_id").distinct()
     n_stores = stores.groupBy(*EXP).agg(F.count(F.lit(1)).cast("bigint").alias("n_stores"))
@@ -151,11 +153,12 @@ def experiment_coverage_job(spark: SparkSession, base: str) -> DataFrame:
 
 def experiment_catalog_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Each planned experiment beside what its clean observations show."""
-    obs = observations(spark, base)
+    obs = observations(spark, base).groupBy(*EXP, "arm", "location_id", "week").agg(F.count(F.lit(1)).alias("_n"))
+    obs = write_parquet(obs, fresh_path(spark, "store-weeks"))
     plan = tables.experiments(spark, base).select(
         "experiment_id", F.lower(strip_ws(F.col("status"))).alias("status"), "n_weeks", "n_arms"
     )
-    per_arm = obs.groupBy(*EXP, "arm").agg(F.count(F.lit(1)).alias("_rows"))
+    per_arm = obs.groupBy(*EXP, "arm").agg(F.sum("_n").alias("_rows"))
     arm_side = per_arm.join(plan.select("experiment_id", F.col("n_arms").alias("_planned")), EXP).groupBy(*EXP).agg(
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("arms_observed"),

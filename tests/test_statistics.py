@@ -12,6 +12,8 @@ from armstats.operators.moments import arm_moments
 from armstats.operators.posthoc import tukey_pairs
 from armstats.operators.quantiles import box_summary, describe
 from armstats.operators.regression import ols_one_factor
+from armstats.plans import experiments as ex
+from armstats.sources import tables
 
 UNBALANCED = {1: [11, 12, 13, 14, 20], 2: [4, 6, 7, 11], 3: [9, 10, 11, 12, 14, 16]}
 
@@ -180,3 +182,25 @@ def test_shapiro_wilk_long_tied_runs(spark, monkeypatch):
         assert whole[arm]["w"] == pytest.approx(sw_statistic_direct(vals), rel=1e-12)
         assert pieces[arm]["w"] == pytest.approx(whole[arm]["w"], rel=1e-12)
         assert pieces[arm]["p_value"] == pytest.approx(whole[arm]["p_value"], rel=1e-9)
+
+
+def test_headline_numbers_and_assumptions_of_a_small_feed(spark, scratch):
+    """The feed is made up for the test: experiment 1 has three arms, experiment 2 one."""
+    arms = {(1, 1): (11, 12, 13, 14, 20), (1, 2): (4, 6, 7, 11), (1, 3): (9, 10, 11, 12, 14, 16), (2, 1): (5, 5)}
+    rows = [(e, 7, "Small", k, 1, str(arm), 0 if e == 2 else 1 + k % 2, str(x), None, "a.csv", k)
+            for (e, arm), values in arms.items() for k, x in enumerate(values)]
+    spark.createDataFrame(rows, tables.CAMPAIGN_ROWS_SCHEMA).write.parquet(scratch + "/campaign_rows.parquet")
+    one = lambda job: {row.experiment_id: row for row in job(spark, scratch).collect()}
+    headline = one(ex.headline_metrics_job)
+    assert (headline[1].n_rows, headline[1].n_arms, headline[2].n_rows, headline[2].p_value) == (15, 3, 2, None)
+    assert headline[1].p_value == pytest.approx(0.014277, abs=1e-6)
+    checks = one(ex.assumption_checks_job)
+    assert tuple(checks[1])[1:] == (3, 0, 0, True, True) and tuple(checks[2])[1:] == (1, 0, 1, None, None)
+    test = one(ex.winner_vs_runner_up_job)[1]
+    assert (test.winner, test.runner_up, test.meandiff, test.reject) == (1, 3, 2.0, False)
+    assert test.p_adj == pytest.approx(0.5373, abs=1e-4)
+    weeks = {(r.experiment_id, r.through_week): r for r in ex.cumulative_weekly_anova_job(spark, scratch).collect()}
+    assert sorted(weeks) == [(1, 1), (1, 2)]  # week 0 alone gives no row
+    assert weeks[1, 2].p_value == headline[1].p_value and weeks[1, 1].n_rows == 8
+    for job in (ex.segment_anova_job, ex.market_anova_job, ex.location_level_anova_job):
+        assert one(job)[1].f == pytest.approx(6.181818, abs=1e-6)
