@@ -95,8 +95,10 @@ def winnow_joined(left: Column, left_marks: Column, right: Column, right_marks:
             entered, left = (LAST - one.bitwiseAND(LAST) for one in (mark, before))
             return F.when(before.isNull(), 0).when(mark < before, entered - (window - 1)).otherwise(left + 1)
 
-        return _bind(marks, lambda marks: F.filter(
-            marks, lambda mark, i: first_window(mark, F.get(marks, i - 1)) + reach <= size))
+        within = F.lit(LAST + reach) - size  # what a mark has below its hash if its run starts a whole window before the end
+        return _bind(F.struct(marks.alias("marks"), within.alias("within")), lambda one: F.filter(
+            one["marks"], lambda mark, i: (mark.bitwiseAND(LAST) >= one["within"])
+            | (first_window(mark, F.get(one["marks"], i - 1)) + reach <= size)))
 
     def moved(marks: Column, distance: Column) -> Column:
         return F.transform(marks, lambda mark: mark - distance)
@@ -114,9 +116,9 @@ def likeness(left: Column, right: Column) -> Column:
         both = F.size(F.array_intersect(sides[0], sides[1]))
         return both / (F.size(sides[0]) + F.size(sides[1]) - both)
 
-    return _bind(F.array(*[F.array_distinct(hashes(marks)) for marks in (left, right)]), shared)
+    return _bind(F.array(*[F.array_distinct(F.transform(marks, lambda mark: F.shiftright(mark, 32))) for marks in (left, right)]), shared)
 
 
 def digest(marks: Column) -> Column:
     """32 hex digits that are equal for equal marks."""
-    return F.lower(F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), marks)), 16, "0") for seed in (1, 2)]))
+    return F.lower(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in (F.xxhash64(marks), F.element_at(marks, -1))]))
