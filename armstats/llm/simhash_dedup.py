@@ -19,7 +19,7 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armstats.llm.components import connected_components
@@ -49,14 +49,20 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, fingerprint as a signed long) of every text; an empty or null text has fingerprint 0."""
+    """(id, text_hash, fingerprint as a signed long) of every text; an empty or null text has fingerprint 0."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text, shingle) for text in column_bytes(batch.column(1))], dtype="<u8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view("<i8"))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view("<i8"))],
+                                             ["id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
-                       ).mapInArrow(hashed, "id long, fingerprint long")
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), _text_hash(text_col)
+                       ).mapInArrow(hashed, "id long, text_hash long, fingerprint long")
+
+
+def _text_hash(text_col: str) -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(F.col(text_col).cast("string")).alias("text_hash")
 
 
 def _stars(found: np.ndarray, ids: np.ndarray, max_bits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -137,12 +143,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
-    """The row with the smallest id of each group of :func:`near_duplicates`, with all columns of ``docs``.
+    """The row with the smallest id of each group of near-duplicates, with all columns of ``docs``.
 
-    Rows that repeat an id are taken for one document, of which one row stays.
-    Rows without an id cannot be told apart by it: of those, one of each text stays.
+    Texts are grouped as in :func:`near_duplicates`, but different texts that
+    share an id are told apart.  Rows that are equal in id and text are one
+    document.  Rows without an id are not compared: of those, one of each text stays.
     """
-    found = near_duplicates(docs.filter(F.col(id_col).isNotNull()), shingle, max_bits, id_col, text_col)
-    first = found.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    nameless = docs.filter(F.col(id_col).isNull()).dropDuplicates([text_col])
-    return docs.dropDuplicates([id_col]).join(first, id_col, "left_semi").unionByName(nameless)
+    named = docs.filter(F.col(id_col).isNotNull())
+    found = write_parquet(fingerprints(named, shingle, id_col, text_col), fresh_path(docs.sparkSession, "fingerprints"))
+    classes = found.groupBy("fingerprint").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    links = near_links(classes.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits)
+    joined = classes.join(connected_components(links, "a", "b"), F.col("fingerprint") == F.col("node"), "left")
+    first = joined.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select(
+        F.col("first.id").alias("_id"), F.col("first.text_hash").alias("_text_hash"))
+    kept = named.join(first, (F.col(id_col) == F.col("_id")) & (_text_hash(text_col) == F.col("_text_hash")), "left_semi")
+    kept = kept.withColumn("_text_hash", _text_hash(text_col)).dropDuplicates([id_col, "_text_hash"]).select(*docs.columns)
+    return kept.unionByName(docs.filter(F.col(id_col).isNull()).dropDuplicates([text_col]))

@@ -69,6 +69,13 @@ def test_one_document_of_each_group_stays(docs, texts):
     assert kept.filter("doc_id is null").count() == len(set(texts))
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    rows = [(5, "alpha beta gamma delta"), (5, "one two three four five"), (5, "one two three four five"), (7, "seven other words here"),
+            (8, "alpha beta gamma delta"), (3, "one two three four five")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(3, rows[1][1]), (5, rows[0][1]), (7, rows[3][1])]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(6)
