@@ -32,9 +32,9 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
-    """Sampling rate and decision for every document, so that small sources, languages and topics gain weight."""
+    """Sampling rate and number of copies of every document, so that small sources, languages and topics gain weight."""
     return mix(read_table(spark, base, "documents")).select(
-        "doc_id", "source", "lang", "topic", "tokens", "sampling_rate", "sampled")
+        "doc_id", "source", "lang", "topic", "tokens", "sampling_rate", "copies")
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The tokens of every combination of categories are counted once.  Iterative
 proportional fitting rakes that table until its margins match the target shares,
-without asking for more tokens than a cell has.  The ratio of raked to actual
-tokens is the probability with which documents of a cell are sampled.
+without repeating the tokens of a cell too often.  The ratio of raked to actual
+tokens is the sampling rate of the cell's documents: the expected number of
+copies of each.
 """
 
 from __future__ import annotations
@@ -77,12 +78,12 @@ def fit_topics(docs: DataFrame, topics: int = 8, text_col: str = "text", width:
 
 
 def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], total: float, places: Sequence[np.ndarray] | None = None,
-         rounds: int = 500, tolerance: float = 1e-6) -> np.ndarray:
+         rounds: int = 500, tolerance: float = 1e-6, repeats: float = 1.0) -> np.ndarray:
     """Weights of the cells whose margins have the target shares of ``total``.
 
     ``places`` has the category number of every cell for each dimension; by
     default it is the cell's index in ``tokens``.  No cell gets more than its
-    ``tokens``; where that makes the targets impossible, the last dimension is
+    ``tokens`` times ``repeats``; where that makes the targets impossible, the last dimension is
     met as far as its cells allow.
     """
     places = np.indices(tokens.shape) if places is None else places
@@ -92,14 +93,14 @@ def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], total: float, places
         for place, target in zip(places, targets):
             margin = np.bincount(place.ravel(), weights.ravel(), len(target))
             factor = np.divide(target * total, margin, out=np.ones(len(margin)), where=margin > 0)
-            weights = np.minimum(weights * factor[place], tokens)
+            weights = np.minimum(weights * factor[place], repeats * tokens)
         if np.abs(weights - before).sum() <= tolerance * total:
             break
     return weights
 
 
 def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], total: float, rounds: int = 500,
-               tolerance: float = 1e-6) -> DataFrame:
+               tolerance: float = 1e-6, repeats: float = 1.0) -> DataFrame:
     """``cells`` with ``weight``, as :func:`rake` gives it, for any number of cells and categories.
 
     ``targets`` has (category, share) for each column of categories.  Each step
@@ -114,7 +115,7 @@ def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], total: float,
             margins = weights.groupBy(key).agg(F.sum("weight").alias("_margin")).join(target.toDF(key, "_share"), key)
             factors = margins.select(key, F.when(F.col("_margin") > 0, F.col("_share") * total / F.col("_margin"))
                                      .otherwise(1.0).alias("_factor"))
-            raked = weights.join(factors, key).withColumn("weight", F.least(F.col("weight") * F.col("_factor"), "tokens"))
+            raked = weights.join(factors, key).withColumn("weight", F.least(F.col("weight") * F.col("_factor"), repeats * F.col("tokens")))
             earlier, path = path, fresh_path(spark, "weights")
             weights = write_parquet(raked.drop("_factor"), path)
             if earlier:
@@ -127,8 +128,9 @@ def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], total: float,
 
 
 def sampling_rates(counted: DataFrame, dimensions: Sequence[str], keep: float, temperature: float = 0.7,
-                   targets: Mapping[str, Mapping[object, float]] | None = None, in_memory: int = 200_000) -> DataFrame:
-    """(one column for each dimension, rate): the probability with which to keep documents of each cell.
+                   targets: Mapping[str, Mapping[object, float]] | None = None, in_memory: int = 200_000,
+                   repeats: float = 1.0) -> DataFrame:
+    """(one column for each dimension, rate): the expected copies of the documents of each cell, at most ``repeats``.
 
     ``counted`` has the dimensions and ``tokens``.  ``keep`` is the share of all
     tokens to keep.  ``targets`` states the share of each category by dimension,
@@ -158,7 +160,7 @@ def sampling_rates(counted: DataFrame, dimensions: Sequence[str], keep: float, t
                                       .otherwise(0.0).alias("share"))
             whole = max(known.agg(F.sum("share")).first()[0], 1e-300)
             shares[group] = write_parquet(known.select(group, F.col("share") / whole), fresh_path(spark, "shares"))
-        return rake_table(cells, shares, keep * total).select(*names, rate)
+        return rake_table(cells, shares, keep * total, repeats=repeats).select(*names, rate)
     table = cells.toArrow()
     tokens, places, shares = table["tokens"].to_numpy(), [], []
     for group, wanted in zip(groups, stated):
@@ -168,7 +170,7 @@ def sampling_rates(counted: DataFrame, dimensions: Sequence[str], keep: float, t
         share = np.array([wanted.get(value, 0.0) for value in coded.dictionary.to_pylist()]) if wanted else (
             actual ** temperature * (actual > 0))
         shares.append(share / max(sum(wanted.values()) if wanted else share.sum(), 1e-300))
-    weighed = table.select([*names, "tokens"]).append_column("weight", pa.array(rake(tokens, shares, keep * total, places)))
+    weighed = table.select([*names, "tokens"]).append_column("weight", pa.array(rake(tokens, shares, keep * total, places, repeats=repeats)))
     return F.broadcast(spark.createDataFrame(weighed).select(*names, rate))
 
 
@@ -184,27 +186,29 @@ def with_rates(rows: DataFrame, rates: DataFrame, dimensions: Mapping[str, Colum
     return keyed.join(rates.toDF(*keys, "sampling_rate"), keys).drop(*keys)
 
 
-def sampled(rate: Column, seed: int, *keys: str) -> Column:
-    """True with probability ``rate``, decided by the key columns, so repeated runs agree."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53)) < rate
+def copies(rate: Column, seed: int, *keys: str) -> Column:
+    """A whole number of copies that is ``rate`` on average: its integer part, and one more with the probability of
+    the rest, decided by the key columns, so repeated runs agree."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
 def mix(docs: DataFrame, keep: float = 0.8, dimensions: Sequence[str] = ("source", "lang"), topics: int = 8,
         temperature: float = 0.7, targets: Mapping[str, Mapping[object, float]] | None = None, id_col: str = "doc_id",
-        text_col: str = "text", seed: int = 1) -> DataFrame:
-    """``docs`` with ``tokens``, ``topic``, ``sampling_rate`` and ``sampled``.
+        text_col: str = "text", seed: int = 1, repeats: float = 4.0) -> DataFrame:
+    """``docs`` with ``tokens``, ``topic``, ``sampling_rate`` and ``copies``.
 
-    Tokens are words.  Rows whose ``sampled`` is true make up about ``keep`` of
-    all tokens, with the target shares in every dimension and in ``topic``; see
-    :func:`sampling_rates`.  Null categories count as "(other)"; repeated rows
+    Tokens are words.  Taken ``copies`` times each, at most ``repeats`` times, the
+    rows make up about ``keep`` of all tokens, with the target shares in every
+    dimension and in ``topic``; see :func:`sampling_rates`.  Null categories count as "(other)"; repeated rows
     share their fate.  Columns of ``docs`` with the names of the new ones are
     replaced.
     """
-    docs = docs.drop("tokens", "topic", "sampling_rate", "sampled")
+    docs = docs.drop("tokens", "topic", "sampling_rate", "copies")
     described = docs.withColumn("_about", fit_topics(docs, topics, text_col).describe(F.col(text_col)))
     about = {"tokens": F.col("_about.tokens"), "topic": F.col("_about.topic")}
     counted = described.select(*dimensions, *[column.alias(name) for name, column in about.items()])
-    rates = sampling_rates(counted, [*dimensions, "topic"], keep, temperature, targets)
+    rates = sampling_rates(counted, [*dimensions, "topic"], keep, temperature, targets, repeats=repeats)
     rated = with_rates(described.withColumns(about).drop("_about"), rates,
                        {name: F.col(name) for name in [*dimensions, "topic"]})
-    return rated.withColumn("sampled", sampled(F.col("sampling_rate"), seed, id_col, text_col))
+    return rated.withColumn("copies", copies(F.col("sampling_rate"), seed, id_col, text_col))

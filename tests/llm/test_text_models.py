@@ -126,12 +126,25 @@ def test_mixture_shifts_shares_towards_targets(spark):
     rows = [(k, f"word{k % 9} " * 50, "big" if k % 10 else "small", "en") for k in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     found = mix(docs, keep=0.2, topics=2, targets={"source": {"big": 0.6, "small": 0.4}})
-    kept = found.filter("sampled").groupBy("source").agg(F.sum("tokens").alias("n")).collect()
+    kept = found.filter("copies = 1").groupBy("source").agg(F.sum("tokens").alias("n")).collect()
     shares = {row.source: row.n / sum(r.n for r in kept) for row in kept}
     assert sum(row.n for row in kept) == pytest.approx(0.2 * 4000 * 50, rel=0.1)
     assert shares["small"] == pytest.approx(0.4, abs=0.06)
 
 
+def test_mixture_reaches_targets_when_most_tokens_are_kept(spark):
+    rows = [(k, " ".join(f"w{k % 5}x{i % 7}" for i in range(40)), "a" if k % 20 else "b", "en" if k % 7 else "fr") for k in range(12000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = mix(docs, keep=0.8, topics=3).cache()
+    total = found.agg(F.sum(F.col("copies") * F.col("tokens"))).first()[0]
+    assert total == pytest.approx(0.8 * 12000 * 40, rel=0.02)
+    for dimension in ("source", "lang", "topic"):
+        shares = found.groupBy(dimension).agg((F.sum("tokens") / (12000 * 40)).alias("had"),
+                                              (F.sum(F.col("copies") * F.col("tokens")) / total).alias("got")).collect()
+        whole = sum(row.had ** 0.7 for row in shares)
+        assert all(row.got == pytest.approx(row.had ** 0.7 / whole, abs=0.01) for row in shares)
+
+
 @pytest.mark.parametrize("in_memory", [200_000, 0])
 def test_every_small_source_gets_its_own_share(spark, in_memory):
     rows = [("hot", "en", 5000)] + [(f"small{k}", "en", 100) for k in range(100)]
@@ -155,5 +168,5 @@ def test_cells_weigh_the_same_in_memory_and_as_a_table(spark):
 def test_mixture_of_odd_rows(docs, no_docs):
     found = mix(docs.withColumn("topic", F.lit("old")), topics=3)
     assert found.count() == docs.count()
-    assert found.filter("sampling_rate is null or sampling_rate < 0 or sampling_rate > 1").count() == 0
+    assert found.filter("sampling_rate is null or sampling_rate < 0 or sampling_rate > 4 or abs(copies - sampling_rate) >= 1").count() == 0
     assert mix(no_docs).count() == 0
