@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armstats.llm import quality
 from armstats.llm.jobs import good_documents, toxic_words
@@ -26,8 +27,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that small sources, languages and topics gain weight."""
-    return mix(docs).filter("sampled").select(*docs.columns)
+    """Sample documents, some of them several times, so that small sources, languages and topics gain weight."""
+    taken = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))).alias("_taken")
+    return mix(docs).select(*docs.columns, taken).drop("_taken")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

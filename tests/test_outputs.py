@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from armstats.plans.outputs import analyse_campaign_file, export_reports, latest_rows, merge_latest
 from armstats.sources.cleaning import CLEAN_COLUMNS
 from armstats.sources.csv_files import load_campaign_csv
-from armstats.testing import diff_rows
+from comparing import diff_rows
 
 CLEAN_SCHEMA = (
     "experiment_id bigint, market_id bigint, market_size string, location_id bigint, age_of_store bigint, "

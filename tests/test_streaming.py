@@ -8,7 +8,7 @@ from armstats.plans.experiments import observations
 from armstats.sources import tables
 from armstats.sources.cleaning import CLEAN_COLUMNS
 from armstats.streaming import feeds
-from armstats.testing import diff_rows
+from comparing import diff_rows
 
 
 def test_ingest_and_kpi_survive_restart(spark, data_dir, scratch):
