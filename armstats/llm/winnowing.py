@@ -103,11 +103,15 @@ def winnow_joined(left: Column, left_marks: Column, right: Column, right_marks:
     def moved(marks: Column, distance: Column) -> Column:
         return F.transform(marks, lambda mark: mark - distance)
 
+    def joined(part: Column) -> Column:
+        cut = F.greatest(part["size"] - reach, F.lit(0))
+        seam = F.concat(F.substring(part["left"], cut + 1, F.lit(reach)), F.substring(part["right"], F.lit(1), F.lit(reach)))
+        return F.array_distinct(F.concat(start(left_marks, part["size"]), moved(winnow(seam, gram, window), cut),
+                                         moved(start(right_marks, part["more"]), part["size"])))
+
     left, right = (F.coalesce(side.cast("binary"), F.lit(b"")) for side in (left, right))
-    size, cut = F.octet_length(left), F.greatest(F.octet_length(left) - reach, F.lit(0))
-    seam = F.concat(F.substring(left, cut + 1, F.lit(reach)), F.substring(right, F.lit(1), F.lit(reach)))
-    return F.array_distinct(F.concat(start(left_marks, size), moved(winnow(seam, gram, window), cut),
-                                     moved(start(right_marks, F.octet_length(right)), size)))
+    return _bind(F.struct(left.alias("left"), right.alias("right"), F.octet_length(left).alias("size"),
+                          F.octet_length(right).alias("more")), joined)
 
 
 def likeness(left: Column, right: Column) -> Column:
