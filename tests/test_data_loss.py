@@ -17,9 +17,8 @@ from armstats.streaming import feeds
 def test_merge_leaves_an_unreadable_table_alone(spark, data_dir, scratch):
     clean = clean_rows(tables.campaign_rows(spark, f"{data_dir}/sf0.001"))
     path = scratch + "/latest"
-    merge_latest(spark, path, clean).count()
     other = scratch + "/other"
-    spark.read.parquet(path).drop("x").write.parquet(other)
+    merge_latest(spark, path, clean).drop("x").write.parquet(other)
     before = spark.read.parquet(other).count()
     with pytest.raises(Exception, match="x"):
         merge_latest(spark, other, clean.limit(5))
