@@ -85,7 +85,7 @@ def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, tie_
     ones stay empty.  ``dimensions`` are numeric, date, timestamp, boolean or
     text columns; nulls come first in each.  ``tie_break`` orders rows of the
     same grid cell and should end with a key; fully equal rows take adjoining
-    slots.  ``bits`` times the number of dimensions must not exceed 63.
+    slots.  Columns of ``rows`` named shard or slot are replaced.  ``bits`` times the number of dimensions must not exceed 63.
     """
     if not dimensions or bits * len(dimensions) > 63:
         raise ValueError("between one dimension and 63 bits in all are possible")
@@ -111,7 +111,7 @@ def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, tie_
         longer + F.floor((position - split) / max(size, 1)))
     start = F.col("shard") * size + F.least(F.col("shard"), F.lit(longer))
     return (
-        placed.select(*[F.col(c) for c in rows.columns], "_position", shard.cast("int").alias("shard"))
+        placed.select(*[F.col(c) for c in rows.columns if c not in ("shard", "slot")], "_position", shard.cast("int").alias("shard"))
         .withColumn("slot", (position - start).cast("long")).drop("_position")
     )
 

@@ -39,6 +39,13 @@ def test_word_ids_equal_the_tokenizer(tokenizer):
     assert [ids.tolist() for ids in found] == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in odd]
 
 
+def test_shards_replace_columns_of_their_names(spark):
+    rows = spark.range(10).select("id", (10 - F.col("id")).alias("shard"), F.lit("old").alias("slot"))
+    placed = hilbert_shards(rows, ["shard"], 3, ["id"])
+    assert placed.columns == ["id", "shard", "slot"]
+    assert sorted(row.slot for row in placed.filter("shard = 0").collect()) == [0, 1, 2, 3]
+
+
 def test_shards_are_even_gapless_and_prunable(spark, scratch):
     rows = spark.range(3000).select(
         "id", F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 17)).alias("source"),
