@@ -50,12 +50,16 @@ def blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
 
 def compare(left: DataFrame, right: DataFrame, partner: Column, compute: Callable[[Block, Block, bool], pa.RecordBatch],
             schema: str) -> DataFrame:
-    """Apply ``compute(left block, right block, same block)`` to each left block and those that ``partner`` lists for it."""
+    """Apply ``compute(left block, right block, same block)`` to each left block and those that ``partner`` lists for it.
+
+    Blocks are met where they are read.  Nothing is copied for each partner
+    beforehand, so neither a shuffle nor a broadcast grows with their number.
+    """
     names = ["dimensions", "ids", "copies", "vectors"]
-    sent = left.select("dimensions", F.explode(partner).alias("partner"), *[F.col(n).alias(f"left_{n}") for n in names[1:]],
-                       F.col("block").alias("left_block"))
-    met = sent.join(right.withColumnRenamed("block", "partner"), ["partner", "dimensions"]).select(
-        (F.col("left_block") == F.col("partner")).alias("same"), "dimensions", *[f"left_{n}" for n in names[1:]], *names[1:])
+    left = left.select(*[F.col(n).alias(f"left_{n}") for n in names], F.col("block").alias("left_block"), partner.alias("partners"))
+    meets = (F.col("left_dimensions") == F.col("dimensions")) & F.array_contains("partners", F.col("block"))
+    met = left.hint("shuffle_replicate_nl").join(right, meets).select(
+        (F.col("left_block") == F.col("block")).alias("same"), "dimensions", *[f"left_{n}" for n in names[1:]], *names[1:])
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,10 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from armstats.llm.components import connected_components
 from armstats.llm.simhash_dedup import near_duplicates, near_links, without_near_duplicates
+from armstats.llm.tiles import blocks, compare
 from armstats.llm.vector_dedup import linked_pairs, near_duplicate_vectors
 from armstats.llm.vector_search import nearest
 
@@ -132,3 +134,17 @@ def test_error_bounds_decide_like_double_precision():
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     i, j = linked_pairs(units, units, 0.9)
     assert set(zip(i.tolist(), j.tolist())) == set(zip(*[x.tolist() for x in np.nonzero(units @ units.T >= 0.9)]))
+
+
+def test_comparing_blocks_neither_shuffles_nor_broadcasts_them(spark):
+    rows = spark.range(40).select("id", F.lit(1).alias("copies"), F.array(F.col("id").cast("double")).alias("vector"))
+    packed, n = blocks(rows, 4)
+    every = F.sequence(F.lit(0), F.lit(n - 1))
+
+    def count(left, right, same):
+        return pa.RecordBatch.from_pydict({"pairs": [len(left[0]) * len(right[0])], "own": [int(same)]})
+
+    met = compare(packed, packed, every, count, "pairs long, own long")
+    found = met.agg(F.sum("pairs"), F.sum("own")).first()
+    assert n == 10 and found[0] == 40 * 40 and found[1] == packed.count()
+    assert "Exchange" not in met._jdf.queryExecution().executedPlan().toString()
