@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from armstats.operators.week_sets import week_bits, week_block
 from armstats.plans.experiments import EXP, observations
 from armstats.sources import tables
 from armstats.sources.cleaning import strip_ws
@@ -153,7 +154,9 @@ def experiment_coverage_job(spark: SparkSession, base: str) -> DataFrame:
 
 def experiment_catalog_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Each planned experiment beside what its clean observations show."""
-    obs = observations(spark, base).groupBy(*EXP, "arm", "location_id", "week").agg(F.count(F.lit(1)).alias("_n"))
+    week = F.col("week")
+    obs = observations(spark, base).groupBy(*EXP, "arm", "location_id", week_block(week).alias("_block")).agg(
+        F.count(F.lit(1)).alias("_n"), week_bits(week).alias("_weeks"))
     obs = write_parquet(obs, fresh_path(spark, "store-weeks"))
     plan = tables.experiments(spark, base).select(
         "experiment_id", F.lower(strip_ws(F.col("status"))).alias("status"), "n_weeks", "n_arms"
@@ -165,9 +168,8 @@ def experiment_catalog_summary_job(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.when((F.col("arm") < 1) | (F.col("arm") > F.col("_planned")), F.col("_rows")).otherwise(0))
         .cast("bigint").alias("unplanned_arm_rows"),
     )
-    weeks = obs.filter(F.col("week").isNotNull()).select(*EXP, "week").distinct().groupBy(*EXP).agg(
-        F.count(F.lit(1)).cast("bigint").alias("weeks_observed")
-    )
+    blocks = obs.filter(F.col("_block").isNotNull()).groupBy(*EXP, "_block").agg(F.bit_or("_weeks").alias("_weeks"))
+    weeks = blocks.groupBy(*EXP).agg(F.sum(F.bit_count("_weeks")).cast("bigint").alias("weeks_observed"))
     stores = obs.filter(F.col("location_id").isNotNull()).select(*EXP, "location_id").distinct().groupBy(*EXP).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_stores")
     )
