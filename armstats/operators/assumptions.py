@@ -2,6 +2,7 @@
 
 Both need order statistics (ranks for Shapiro-Wilk, medians for Levene), which
 come from :mod:`armstats.operators.ranks`, so no arm is gathered in one task.
+Callers that need both rank the values of each arm once and pass them as ``ranked``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from armstats.functions.distributions import nan_to_null, norm_sf
 from armstats.functions.normal import normal_score_run_sums, normal_scores
 from armstats.operators.anova import anova_from_moments
 from armstats.operators.moments import arm_moments
-from armstats.operators.ranks import exact_quantiles, value_at_rank, value_ranks
+from armstats.operators.ranks import ranked_quantiles, value_at_rank, value_ranks
 
 # Royston (1992, 1995) polynomial corrections in u = 1/sqrt(n) for the two
 # largest Shapiro-Wilk coefficients, lowest power first.
@@ -42,13 +43,16 @@ def _poly(coefs: Sequence[float], x: Column) -> Column:
     return out
 
 
-def levene(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str = "x") -> DataFrame:
+def levene(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str = "x",
+           ranked: DataFrame | None = None) -> DataFrame:
     """Brown-Forsythe Levene test: ANOVA on |x - median of its arm|.
 
     keys, k, w, df1, df2, p_value, equal_variance.
     """
-    med = exact_quantiles(obs, [*keys, arm], x, {"_med": 0.5}).select(*keys, arm, "_med")
-    dev = obs.select(*keys, arm, x).join(med, [*keys, arm]).select(
+    gk = [*keys, arm]
+    ranked = value_ranks(obs.select(*gk, x), gk, x) if ranked is None else ranked
+    med = ranked_quantiles(ranked, gk, x, {"_med": 0.5}).select(*gk, "_med")
+    dev = obs.select(*gk, x).join(med, gk).select(
         *keys, arm, F.abs(F.col(x) - F.col("_med")).alias("_d")
     )
     res = anova_from_moments(arm_moments(dev, keys, arm, "_d"), keys)
@@ -63,14 +67,15 @@ def levene(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str = "x")
     )
 
 
-def shapiro_wilk(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str = "x") -> DataFrame:
+def shapiro_wilk(obs: DataFrame, keys: Sequence[str], arm: str = "arm", x: str = "x",
+                 ranked: DataFrame | None = None) -> DataFrame:
     """Shapiro-Wilk W and Royston's p-value per (keys, arm).
 
     keys, arm, n, w, p_value, is_normal, p_reliable.  W, p and the flag are null
     for n < 3, constant arms and arms holding an infinite value.
     """
     gk = [*keys, arm]
-    vr = value_ranks(obs.select(*gk, x), gk, x)
+    vr = value_ranks(obs.select(*gk, x), gk, x) if ranked is None else ranked
     stats = vr.groupBy(*gk).agg(
         F.max("_n").alias("n"),
         (F.sum(F.col("_cnt") * F.col(x)) / F.max("_n")).alias("mean"),

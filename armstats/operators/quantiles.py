@@ -7,6 +7,9 @@ compared with its group's fences: the per-group fence table is joined back on
 the group key, and Spark's adaptive execution broadcasts it when its measured
 size is under the broadcast threshold, or splits a hot group's partition
 (skew join) when it is not.
+
+Callers that need several of these numbers rank the values once and pass the
+:func:`~armstats.operators.ranks.value_ranks` of the same keys as ``ranked``.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armstats.functions.distributions import nan_to_null
-from armstats.operators.ranks import exact_quantiles, quantile_aggs, value_ranks
+from armstats.operators.ranks import exact_quantiles, ranked_quantiles, value_ranks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Rank error of sketched quantiles is 1/SKETCH_ACCURACY of the group size.
@@ -39,7 +42,8 @@ def quartiles(df: DataFrame, keys: Sequence[str], value: str, approximate: bool
     return df.groupBy(*keys).agg(F.count(value).alias("n"), _sketched(value)).select(*keys, "n", *_from_sketch())
 
 
-def describe(df: DataFrame, keys: Sequence[str], value: str, approximate: bool = False) -> DataFrame:
+def describe(df: DataFrame, keys: Sequence[str], value: str, approximate: bool = False,
+             ranked: DataFrame | None = None) -> DataFrame:
     """keys, n, mean, std (n - 1 divisor), min, q1, median, q3, max."""
     numbers = [
         F.count(value).alias("n"),
@@ -51,7 +55,9 @@ def describe(df: DataFrame, keys: Sequence[str], value: str, approximate: bool =
     if approximate:
         described = df.groupBy(*keys).agg(*numbers, _sketched(value)).select("*", *_from_sketch())
     else:
-        described = df.groupBy(*keys).agg(*numbers).join(exact_quantiles(df, keys, value, QUARTILES).drop("n"), list(keys))
+        ranked = value_ranks(df.select(*keys, value), keys, value) if ranked is None else ranked
+        quarters = ranked_quantiles(ranked, keys, value, QUARTILES).drop("n")
+        described = df.groupBy(*keys).agg(*numbers).join(quarters, list(keys))
     return described.select(
         *keys, "n", nan_to_null(F.col("mean")).alias("mean"),
         F.when(F.col("n") > 1, nan_to_null(F.col("std"))).alias("std"),
@@ -68,7 +74,8 @@ def with_fences(quarters: DataFrame) -> DataFrame:
     )
 
 
-def box_summary(df: DataFrame, keys: Sequence[str], value: str, approximate: bool = False) -> DataFrame:
+def box_summary(df: DataFrame, keys: Sequence[str], value: str, approximate: bool = False,
+                ranked: DataFrame | None = None) -> DataFrame:
     """keys, n, q1, median, q3, whisker_low, whisker_high, n_outliers.
 
     The exact numbers all come from the count of rows per distinct value, so the
@@ -79,8 +86,8 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str, approximate: boo
         counted = df.select(*keys, value, F.lit(1).alias("_cnt"))
         quarters = quartiles(df, keys, value, approximate=True)
     else:
-        counted = value_ranks(df.select(*keys, value), keys, value)
-        quarters = counted.groupBy(*keys).agg(F.max("_n").alias("n"), *quantile_aggs(QUARTILES, value))
+        counted = value_ranks(df.select(*keys, value), keys, value) if ranked is None else ranked
+        quarters = ranked_quantiles(counted, keys, value, QUARTILES)
     carried = ["n", *QUARTILES]
     out = counted.select(*keys, value, "_cnt").join(with_fences(quarters), list(keys)).groupBy(*keys).agg(
         *[F.first(name).alias(name) for name in carried],

@@ -18,6 +18,7 @@ from armstats.operators.decisions import GATE_LEVEL
 from armstats.operators.moments import arm_moments
 from armstats.operators.posthoc import tukey_pairs
 from armstats.operators.quantiles import box_summary, describe
+from armstats.operators.ranks import value_ranks
 from armstats.operators.summary import analysis_summary, ranked_moments, report_column
 from armstats.sources.cleaning import parse_label, parse_metric
 from armstats.sources.csv_files import read_text_csv
@@ -51,7 +52,8 @@ class Dashboard:
     """The dashboard of each group of observations (``keys``, arm, x).
 
     The observations are written once, since the sections read them several
-    times; what needs only counts, means and variances shares one small table.
+    times; what needs only counts, means and variances shares one small table,
+    and what needs an order shares one ranking of the values of each arm.
     """
 
     def __init__(self, observations: DataFrame, keys: Sequence[str]):
@@ -80,16 +82,20 @@ class Dashboard:
         significant) and winner_lift (winner and runner-up).
         """
         keys, observations = self.keys, self.observations
+        ranked = value_ranks(observations, [*keys, "arm"], "x")
+        ranked = write_parquet(ranked, fresh_path(observations.sparkSession, "ranks"))
+        over_all_arms = value_ranks(ranked, keys, "x", count="_cnt")
         quartiles = ["q1", "median", "q3"]
         parts = [
             self._section(self.summary, "headline_metrics", ["n_rows", "n_arms"]),
-            self._section(describe(observations, keys, "x"), "describe_metric", ["n", "mean", "std", "min", *quartiles, "max"]),
+            self._section(describe(observations, keys, "x", ranked=over_all_arms), "describe_metric",
+                          ["n", "mean", "std", "min", *quartiles, "max"]),
             self._section(ranked_moments(self.moments, keys).drop("mean").withColumnRenamed("shown_mean", "mean"),
                           "arm_kpi", ["mean", "n"], "arm"),
-            self._section(box_summary(observations, [*keys, "arm"], "x"), "box_summary",
+            self._section(box_summary(observations, [*keys, "arm"], "x", ranked=ranked), "box_summary",
                           [*quartiles, "whisker_low", "whisker_high", "n_outliers"], "arm"),
-            self._section(shapiro_wilk(observations, keys), "shapiro_wilk", ["w"], "arm", p_value="p_value"),
-            self._section(levene(observations, keys), "levene", ["w"], p_value="p_value"),
+            self._section(shapiro_wilk(observations, keys, ranked=ranked), "shapiro_wilk", ["w"], "arm", p_value="p_value"),
+            self._section(levene(observations, keys, ranked=ranked), "levene", ["w"], p_value="p_value"),
             self._section(anova_from_moments(self.moments, keys), "anova", ["f"], p_value="p_value"),
             self._section(tukey_pairs(self.moments, keys, gate=GATE_LEVEL), "gated_posthoc", ["meandiff"],
                           "arm1", "arm2", "p_adj", interval=True),

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from armstats.operators import ranks
 from armstats.plans.dashboard import Dashboard, labelled_observations
 
 ROWS = {"b": (11, 12, 13, 14, 20), "a": (4, 6, 7, 11), "Z z": (9, 10, 11, 12, 14, 16)}
@@ -58,6 +59,14 @@ def test_all_arms_by_default_and_a_selection_per_file(spark, uploads):
     assert shown(spark, uploads, [])[0] == {}
 
 
+def test_sections_share_one_ranking_of_each_arm(spark, uploads, monkeypatch):
+    ranked = []
+    slices = ranks.slices
+    monkeypatch.setattr(ranks, "slices", lambda *rest: ranked.append(rest) or slices(*rest))
+    shown(spark, uploads, None)
+    assert len(ranked) == 2  # the values of each arm, and from their counts those of each file
+
+
 def test_missing_columns_are_an_error(spark, uploads):
     with pytest.raises(ValueError, match="Promotion"):
         labelled_observations(spark, uploads, ["experiment_id"])

@@ -63,6 +63,13 @@ def test_export_round_trip(spark, scratch):
         assert f"experiment_id={r['experiment_id']}" in r["path"]
 
 
+def test_several_tasks_write_the_reports(spark, scratch):
+    reports = spark.range(40).select(F.col("id").alias("experiment_id"), F.lit("a report\n").alias("report"))
+    names = [os.path.basename(r["path"]) for r in export_reports(reports, os.path.join(scratch, "export")).collect()]
+    assert len(names) == 40
+    assert len({name.split("-")[1] for name in names}) > 1  # the number of the task that wrote the file
+
+
 def test_csv_quarantine(spark, scratch):
     folder = os.path.join(scratch, "uploads")
     os.makedirs(folder)
